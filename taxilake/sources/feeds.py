@@ -80,7 +80,7 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return raw.select(*cols)
 
 
-def conform(raw: DataFrame, feed: Feed) -> DataFrame:
+def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
     """Conform one raw feed to the common trip schema.
 
     ``trip_type`` is the feed name; ``year`` and ``month`` are the file month
@@ -88,7 +88,8 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     columns, unchanged. Measures come from same-named columns (any case) and
     are typed nulls when the feed lacks them; feeds without a vendor column
     get vendor 0, so every trip counts as a trip with a vendor. A feed's own
-    ``trip_type`` column (hail or dispatch) is not carried.
+    ``trip_type`` column (hail or dispatch) is not carried. With
+    ``keep_key`` the raw ``object_key`` is kept as a last column.
     """
     present = _lookup(raw.schema)
 
@@ -111,6 +112,7 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
         pick(feed.pickup).cast("timestamp_ntz").alias("pickup_datetime"),
         pick(feed.dropoff).cast("timestamp_ntz").alias("dropoff_datetime"),
         *measures,
+        *([key.alias("object_key")] if keep_key else []),
     )
 
 
@@ -124,17 +126,18 @@ def feed_paths(folder: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, str]:
     return {feed: f"{folder.rstrip('/')}/{feed.table}.parquet" for feed in feeds}
 
 
-def read_all_conformed(spark: SparkSession, paths: dict[Feed, str]) -> DataFrame:
+def read_all_conformed(spark: SparkSession, paths: dict[Feed, str],
+                       keep_key: bool = False) -> DataFrame:
     """All feeds conformed and unioned by name into one trip DataFrame.
 
     Each feed is read and conformed on its own, because their files differ in
     column names and types; the union is a narrow operation (no shuffle).
     """
-    frames = [read_conformed(spark, path, feed) for feed, path in paths.items()]
+    frames = [conform(read_feed(spark, path, feed), feed, keep_key) for feed, path in paths.items()]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select(*CONFORMED_COLUMNS)
+    return out.select(*CONFORMED_COLUMNS, *(["object_key"] if keep_key else []))
 
 
 # DuckDB statement of all four feeds conformed, over views named after the
