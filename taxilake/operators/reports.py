@@ -84,15 +84,16 @@ def revenue_per_trip_by_route(stage: DataFrame, min_trips: int = MIN_ROUTE_TRIPS
     )
 
 
-# DuckDB statements of the same reports over a ``trip_summaries`` view. The
-# exact rounding is written with integers: for a sum S of hundredths and a
-# divisor N, sign(S) * ((2|S| + N) // 2N) / 100.
+# DuckDB statements of the same reports over a stage relation ``{stage}``
+# (a view name or a parenthesised query); test oracles. The exact rounding is
+# written with integers: for a sum S of hundredths and a divisor N,
+# sign(S) * ((2|S| + N) // 2N) / 100.
 AVG_DISTANCE_BY_PICKUP_BOROUGH_SQL = """
 WITH g AS (
   SELECT PUBorough AS pickup_borough,
          sum(CAST(round(total_trip_distance * 100) AS BIGINT)) AS s,
          sum(total_trips) AS n
-  FROM trip_summaries GROUP BY PUBorough)
+  FROM {stage} GROUP BY PUBorough)
 SELECT pickup_borough,
        CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 END
          AS avg_trip_distance
@@ -104,7 +105,7 @@ WITH g AS (
   SELECT DOBorough AS dropoff_borough,
          sum(CAST(round(total_trip_duration * 100) AS BIGINT)) AS s,
          sum(total_trips) AS n
-  FROM trip_summaries GROUP BY DOBorough)
+  FROM {stage} GROUP BY DOBorough)
 SELECT dropoff_borough,
        CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 END
          AS avg_trip_duration
@@ -114,7 +115,7 @@ FROM g ORDER BY avg_trip_duration DESC NULLS LAST, dropoff_borough
 TRIPS_BY_BOROUGH_AND_MONTH_SQL = """
 SELECT PUBorough AS pickup_borough, year || '-' || month AS year_month,
        CAST(sum(total_trips) AS BIGINT) AS total_trips
-FROM trip_summaries GROUP BY PUBorough, year, month
+FROM {stage} GROUP BY PUBorough, year, month
 ORDER BY year, month, total_trips DESC, pickup_borough
 """
 
@@ -123,7 +124,7 @@ WITH g AS (
   SELECT trip_type AS vehicle_type, PUBorough AS pickup_borough, DOBorough AS dropoff_borough,
          sum(CAST(round(avg_total_amount * 100) AS BIGINT) * total_trips) AS s,
          sum(total_trips) AS n
-  FROM trip_summaries GROUP BY trip_type, PUBorough, DOBorough)
+  FROM {stage} GROUP BY trip_type, PUBorough, DOBorough)
 SELECT vehicle_type, pickup_borough, dropoff_borough,
        CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 END
          AS avg_revenue_per_trip

@@ -556,3 +556,50 @@ def arrival_worklist(spark: SparkSession, tables: str) -> DataFrame:
 def _table_name(prefix: str) -> str:
     return f"trip_stage_{prefix}_{uuid.uuid4().hex[:8]}"
 
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, tables: str, name: str, schema) -> DataFrame:
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+            .parquet(tables))
+
+
+def arrival_triggered_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Notices read as a stream drive monthly loads; returns the stage table afterwards."""
+    from taxilake.schemas import ARRIVALS_SCHEMA
+    from taxilake.streaming.ingest import start_ingest
+
+    _start(spark)
+    run = new_run_folder(spark, "ingest")
+    lake = lake_for(tables, run, _table_name("ingest"))
+    notices = _stream_of(spark, tables, "trip_arrivals", ARRIVALS_SCHEMA)
+    query = start_ingest(spark, notices, lake, f"{run}/checkpoint", f"{run}/skipped",
+                         RUN_ID, RUN_TIME)
+    query.awaitTermination()
+    return stage_after(spark, lake)
+
+
+def arrivals_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Notices read as a stream, collapsed to one row per upload."""
+    from taxilake.schemas import ARRIVALS_SCHEMA
+    from taxilake.streaming.dedup import start_dedup
+
+    _start(spark)
+    run = new_run_folder(spark, "dedup")
+    notices = _stream_of(spark, tables, "trip_arrivals", ARRIVALS_SCHEMA)
+    start_dedup(notices, f"{run}/uploads", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/uploads")
+
+
+def stage_stream_aggregate(spark: SparkSession, tables: str) -> DataFrame:
+    """Yellow stage rows maintained from the yellow feed read as a stream."""
+    from taxilake.streaming.stage_stream import start_stage_stream
+
+    _start(spark)
+    run = new_run_folder(spark, "stage-stream")
+    rows = _stream_of(spark, tables, YELLOW.table, YELLOW.schema)
+    query = start_stage_stream(spark, rows, YELLOW, _lookup(spark, tables), f"{run}/stage",
+                               f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_stage(spark, f"{run}/stage")

@@ -140,41 +140,49 @@ def read_all_conformed(spark: SparkSession, paths: dict[Feed, str],
     return out.select(*CONFORMED_COLUMNS, *(["object_key"] if keep_key else []))
 
 
-# DuckDB statement of all four feeds conformed, over views named after the
-# feed tables; a test oracle for :func:`read_all_conformed`.
-ALL_FEEDS_CONFORMED_SQL = r"""
-SELECT 'yellow-trip-data' AS trip_type,
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 1), '') AS year,
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 2), '') AS month,
+# DuckDB statements of each feed conformed, over views named after the feed
+# tables; test oracles for :func:`conform` and :func:`read_all_conformed`.
+_YEAR_SQL = r"nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 1), '') AS year"
+_MONTH_SQL = r"nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 2), '') AS month"
+_NO_AMOUNTS_SQL = """CAST(NULL AS BIGINT) AS passenger_count, CAST(NULL AS DOUBLE) AS trip_distance,
+       CAST(NULL AS DOUBLE) AS fare_amount, CAST(NULL AS DOUBLE) AS extra,
+       CAST(NULL AS DOUBLE) AS tip_amount, CAST(NULL AS DOUBLE) AS total_amount"""
+
+CONFORM_YELLOW_TRIPS_SQL = f"""
+SELECT 'yellow-trip-data' AS trip_type, {_YEAR_SQL}, {_MONTH_SQL},
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        CAST(VendorID AS INTEGER) AS VendorID, CAST(PULocationID AS INTEGER) AS PULocationID,
        CAST(DOLocationID AS INTEGER) AS DOLocationID, CAST(passenger_count AS BIGINT) AS passenger_count,
        trip_distance, fare_amount, extra, tip_amount, total_amount
 FROM yellow_trips
-UNION ALL
-SELECT 'green-trip-data',
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 1), ''),
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 2), ''),
-       lpep_pickup_datetime, lpep_dropoff_datetime,
-       CAST(VendorID AS INTEGER), CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER),
-       CAST(passenger_count AS BIGINT), trip_distance, fare_amount, extra, tip_amount, total_amount
+"""
+
+CONFORM_GREEN_TRIPS_SQL = f"""
+SELECT 'green-trip-data' AS trip_type, {_YEAR_SQL}, {_MONTH_SQL},
+       lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
+       CAST(VendorID AS INTEGER) AS VendorID, CAST(PULocationID AS INTEGER) AS PULocationID,
+       CAST(DOLocationID AS INTEGER) AS DOLocationID, CAST(passenger_count AS BIGINT) AS passenger_count,
+       trip_distance, fare_amount, extra, tip_amount, total_amount
 FROM green_trips
-UNION ALL
-SELECT 'fhv-trip-data',
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 1), ''),
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 2), ''),
-       pickup_datetime, dropOff_datetime,
-       CAST(0 AS INTEGER), CAST(PUlocationID AS INTEGER), CAST(DOlocationID AS INTEGER),
-       CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
-       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+"""
+
+CONFORM_FHV_TRIPS_SQL = f"""
+SELECT 'fhv-trip-data' AS trip_type, {_YEAR_SQL}, {_MONTH_SQL},
+       pickup_datetime, dropOff_datetime AS dropoff_datetime,
+       CAST(0 AS INTEGER) AS VendorID, CAST(PUlocationID AS INTEGER) AS PULocationID,
+       CAST(DOlocationID AS INTEGER) AS DOLocationID, {_NO_AMOUNTS_SQL}
 FROM fhv_trips
-UNION ALL
-SELECT 'fhvhv-trip-data',
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 1), ''),
-       nullif(regexp_extract(object_key, 'year=(\d{4})/month=(\d{2})', 2), ''),
+"""
+
+CONFORM_FHVHV_TRIPS_SQL = f"""
+SELECT 'fhvhv-trip-data' AS trip_type, {_YEAR_SQL}, {_MONTH_SQL},
        pickup_datetime, dropoff_datetime,
-       CAST(0 AS INTEGER), CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER),
-       CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
-       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+       CAST(0 AS INTEGER) AS VendorID, CAST(PULocationID AS INTEGER) AS PULocationID,
+       CAST(DOLocationID AS INTEGER) AS DOLocationID, {_NO_AMOUNTS_SQL}
 FROM fhvhv_trips
 """
+
+ALL_FEEDS_CONFORMED_SQL = " UNION ALL ".join(
+    f"({q})" for q in (CONFORM_YELLOW_TRIPS_SQL, CONFORM_GREEN_TRIPS_SQL, CONFORM_FHV_TRIPS_SQL,
+                       CONFORM_FHVHV_TRIPS_SQL)
+)
