@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from taxilake.operators.quantiles import exact_quantiles
+from taxilake.operators.quantiles import quantile_summary
 
 # Sketch accuracy for approximate quantiles: rank error at most n / 10,000.
 APPROX_ACCURACY = 10_000
@@ -91,16 +91,6 @@ def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*cells)))
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.when(~F.first("is_time"), F.stddev_samp("value")).alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
 _SUMMARY = ("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
@@ -109,12 +99,19 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Quartiles are the values at position q(n-1) of the sorted non-null values,
     linearly interpolated (1, 2, 3, 4 gives 1.75 for p25), found by
-    distributed selection (:mod:`taxilake.operators.quantiles`). The standard
-    deviation is null for time columns and for fewer than two values.
+    distributed selection (:mod:`taxilake.operators.quantiles`); the moments
+    share the selection's first aggregation pass. The standard deviation is
+    null for time columns and for fewer than two values.
     """
     values = column_values(df, columns)
-    quartiles = exact_quantiles(values, ["column_name"], QUARTILES, QUARTILE_NAMES)
-    return _moments(values).join(quartiles, "column_name", "left").select(*_SUMMARY)
+    moments = [
+        F.avg("value").alias("mean"),
+        F.when(~F.first("is_time"), F.stddev_samp("value")).alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+    summary = quantile_summary(values, ["column_name"], QUARTILES, QUARTILE_NAMES, moments)
+    return summary.withColumnRenamed("_n", "count").select(*_SUMMARY)
 
 
 def describe_columns_approx(df: DataFrame, columns: Sequence[str],

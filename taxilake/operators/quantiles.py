@@ -4,27 +4,28 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, which does not scale to a column of billions of timestamps.
 Here each requested rank is found by narrowing instead:
 
-1. A quantile sketch (``percentile_approx``) over each group gives a grid of
-   approximate values; for each target rank the grid cells around it bracket
-   the exact value.
-2. One aggregation counts, per target, the rows below the bracket and inside
-   it; a bracket that failed to contain its rank is widened to the whole group.
-3. While some bracket still holds more than ``window_limit`` rows, the rows
-   inside the brackets are written to the shared checkpoint folder and
-   narrowed again with ranks relative to the bracket.
+1. One aggregation per group computes the row count, any extra aggregates
+   the caller wants (such as mean and min), and a quantile sketch
+   (``percentile_approx``) read as a grid of approximate values.
+2. For each target rank, the grid cells around it give a bracket
+   ``[lo, hi]``; one aggregation counts the rows below and inside each
+   bracket. A bracket that missed its rank is widened to the whole group.
+   The bracket table (a few rows per group) is checkpointed once.
+3. While some bracket still holds more than ``WINDOW_LIMIT`` rows, the rows
+   inside the brackets are checkpointed and narrowed again, with ranks
+   relative to the bracket.
 4. A window ordered by value, over the rows inside each bracket only, finds
    the value at each exact rank.
 
-Each step is a shuffle-and-aggregate over the group keys; no step gathers a
-whole group in one task unless the group is smaller than the sketch's own
-resolution.
+No step gathers a whole group in one task, except a group smaller than the
+sketch's resolution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.operators.joins import broadcast_if_small
@@ -36,36 +37,37 @@ GRID = 1_000
 WINDOW_LIMIT = 2_000_000
 
 
-def _ranks(n_by_key: DataFrame, keys: list[str], qs: Sequence[float]) -> DataFrame:
-    """Target rows: for quantile i, ranks floor(q(n-1)) and the next one (0-based)."""
+def _sketch(values: DataFrame, keys: list[str], extra: Sequence[Column] = ()) -> DataFrame:
+    fractions = [i / GRID for i in range(GRID + 1)]
+    return values.groupBy(*keys).agg(
+        F.count("value").alias("_n"),
+        F.percentile_approx("value", fractions, ACCURACY).alias("_g"),
+        *extra,
+    )
+
+
+def _targets(sketch: DataFrame, keys: list[str], qs: Sequence[float]) -> DataFrame:
+    """Target rows: for quantile i, ranks floor(q(n-1)) (target 2i) and the next one (2i+1)."""
     parts = []
     for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        low = F.floor(pos).cast("long")
+        low = F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")
         parts.append(F.struct(F.lit(2 * i).alias("_t"), low.alias("_r")))
         parts.append(F.struct(F.lit(2 * i + 1).alias("_t"),
                               F.least(low + 1, F.col("_n") - 1).alias("_r")))
-    return n_by_key.where(F.col("_n") > 0).select(*keys, F.inline(F.array(*parts)))
+    return sketch.where(F.col("_n") > 0).select(*keys, "_n", "_g", F.inline(F.array(*parts)))
 
 
-def _bracket(cands: DataFrame, targets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
-    """Per target ``tcol``: bracket [_lo, _hi] and the count of candidate rows below it."""
-    fractions = [i / GRID for i in range(GRID + 1)]
-    sketch = cands.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_m"),
-        F.percentile_approx("value", fractions, ACCURACY).alias("_g"),
-    )
+def _brackets(values: DataFrame, targets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
+    """Per target: [_lo, _hi], rows below (_below) and inside (_inside); checkpointed."""
     margin = 2.0 / ACCURACY
-    lo_idx = F.greatest(F.lit(0), F.floor((F.col("_r") / F.col("_m") - margin) * GRID))
-    hi_idx = F.least(F.lit(GRID), F.ceil(((F.col("_r") + 1) / F.col("_m") + margin) * GRID))
-    bounds = targets.join(sketch, keys).select(
+    lo_idx = F.greatest(F.lit(0), F.floor((F.col("_r") / F.col("_n") - margin) * GRID))
+    hi_idx = F.least(F.lit(GRID), F.ceil(((F.col("_r") + 1) / F.col("_n") + margin) * GRID))
+    bounds = targets.select(
         *keys, tcol, "_r",
         F.element_at("_g", (lo_idx + 1).cast("int")).alias("_lo"),
         F.element_at("_g", (hi_idx + 1).cast("int")).alias("_hi"),
-    )
-    bounds = broadcast_if_small(bounds)
-    joined = cands.join(bounds, keys)
-    counts = joined.groupBy(*keys, tcol).agg(
+    ).checkpoint()
+    counts = values.join(broadcast_if_small(bounds), keys).groupBy(*keys, tcol).agg(
         F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("value").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
     )
@@ -78,70 +80,67 @@ def _bracket(cands: DataFrame, targets: DataFrame, keys: list[str], tcol: str) -
         F.when(holds, F.col("_hi")).otherwise(inf).alias("_hi"),
         F.when(holds, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
         F.when(holds, F.col("_inside")).otherwise(F.col("_below") + F.col("_inside")).alias("_inside"),
-    )
+    ).checkpoint()
 
 
-def _inside(cands: DataFrame, brackets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
+def _inside(values: DataFrame, brackets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
     """Rows inside each bracket, keyed by target, with ranks relative to the bracket."""
-    b = broadcast_if_small(brackets)
     return (
-        cands.join(b, keys)
+        values.join(broadcast_if_small(brackets), keys)
         .where(F.col("value").between(F.col("_lo"), F.col("_hi")))
         .select(*keys, tcol, (F.col("_r") - F.col("_below")).alias("_r"), "value")
     )
 
 
-def exact_ranks(values: DataFrame, keys: Sequence[str], qs: Sequence[float]) -> DataFrame:
-    """Values at exact ranks: one row per key and target ``_t`` with ``_r`` and ``value``.
+def quantile_summary(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
+                     names: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Exact interpolated quantiles per key, plus ``extra`` aggregates from the same pass.
 
     ``values`` has the ``keys`` columns and a numeric ``value`` column; nulls
-    are ignored. Target ``2i`` is rank ``floor(q_i (n-1))`` and ``2i+1`` the
-    next rank, which :func:`exact_quantiles` interpolates between.
+    are ignored. Quantile q is the value at position q(n-1) of the sorted
+    values, linearly interpolated (for 1, 2, 3, 4 the 0.25 quantile is 1.75);
+    null for a key without values. Returns the keys, ``_n`` (non-null
+    count), the ``extra`` columns and one column per name.
     """
     keys = list(keys)
-    v = values.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double"))
-    n_by_key = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    targets = _ranks(n_by_key, keys, qs)
+    v = values.withColumn("value", F.col("value").cast("double"))
+    sketch = _sketch(v, keys, extra).checkpoint()
     t_keys = [*keys, "_t"]
-    brackets = _bracket(v, targets, keys, "_t")
+    brackets = _brackets(v, _targets(sketch, keys, qs), keys, "_t")
     cands = _inside(v, brackets, keys, "_t")
     widest = brackets.agg(F.max("_inside")).first()[0] or 0
     while widest > WINDOW_LIMIT:
         # Narrow again inside each bracket: one target ("_s" = 0) per key and "_t".
         cands = cands.checkpoint()
-        sub_targets = cands.select(*t_keys, "_r").distinct().withColumn("_s", F.lit(0))
         sub = cands.drop("_r")
-        brackets = _bracket(sub, sub_targets, t_keys, "_s")
-        next_widest = brackets.agg(F.max("_inside")).first()[0] or 0
+        sub_sketch = _sketch(sub, t_keys)
+        sub_targets = sub_sketch.join(cands.select(*t_keys, "_r").distinct(), t_keys) \
+            .withColumn("_s", F.lit(0))
+        narrower = _brackets(sub, sub_targets, t_keys, "_s")
+        next_widest = narrower.agg(F.max("_inside")).first()[0] or 0
         if next_widest >= widest:
             break
         widest = next_widest
-        cands = _inside(sub, brackets, t_keys, "_s").drop("_s")
+        cands = _inside(sub, narrower, t_keys, "_s").drop("_s")
     counted = cands.groupBy(*t_keys, "_r", "value").agg(F.count(F.lit(1)).alias("_c"))
     order = Window.partitionBy(*t_keys).orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = counted.withColumn("_upto", F.sum("_c").over(order))
     hit = (F.col("_upto") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_upto"))
-    return running.where(hit).select(*t_keys, "_r", "value")
-
-
-def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
-                    names: Sequence[str]) -> DataFrame:
-    """Linearly interpolated quantiles per key: the value at position q(n-1) of the sorted values.
-
-    For 1, 2, 3, 4 the 0.25 quantile is 1.75. Returns the key columns and one
-    column per name in ``names``; keys without a non-null value are absent.
-    """
-    keys = list(keys)
-    ranks = exact_ranks(values, keys, qs)
-    n_by_key = (values.where(F.col("value").isNotNull())
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    ranks = running.where(hit).select(*t_keys, "value")
     wide = ranks.groupBy(*keys).pivot("_t", list(range(2 * len(qs)))).agg(F.first("value"))
-    out = n_by_key.join(wide, keys)
+    out = sketch.drop("_g").join(wide, keys, "left")
     cols = []
     for i, (q, name) in enumerate(zip(qs, names)):
         pos = F.lit(float(q)) * (F.col("_n") - 1)
         frac = pos - F.floor(pos)
         low, high = F.col(str(2 * i)), F.col(str(2 * i + 1))
         cols.append((low + frac * (high - low)).alias(name))
-    return out.select(*keys, *cols)
+    extra_names = [c for c in sketch.columns if c not in (*keys, "_n", "_g")]
+    return out.select(*keys, "_n", *extra_names, *cols)
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
+                    names: Sequence[str]) -> DataFrame:
+    """Exact interpolated quantiles per key (see :func:`quantile_summary`)."""
+    return quantile_summary(values, keys, qs, names).drop("_n")
