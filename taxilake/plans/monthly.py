@@ -26,6 +26,7 @@ from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, PARTITION_KEYS, Feed, fee
 from taxilake.sources.feeds import conform, feed_paths, read_feed
 from taxilake.sources.stage import (
     FeedMonth,
+    observed,
     read_stage,
     register_stage,
     replace_partitions,
@@ -161,12 +162,12 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     results = validate_and_record(spark, enriched, months, lake, run_id, run_time)
     status = [tuple(r) for r in verification_status(results).collect()]
     seen = Observation("enriched_rows")
-    observed = enriched.observe(seen, F.count(F.lit(1)).alias("enriched_rows"),
+    watched = enriched.observe(seen, F.count(F.lit(1)).alias("enriched_rows"),
                                 F.count("VendorID").alias("vendor_rows"))
-    written = replace_partitions(spark, borough_pair_summary(observed), lake.stage, months)
+    written = replace_partitions(spark, borough_pair_summary(watched), lake.stage, months)
     if lake.table:
         register_stage(spark, lake.table, lake.stage)
-    return MonthlyRun(months, written, status, dict(seen.get))
+    return MonthlyRun(months, written, status, observed(seen))
 
 
 def run_month(spark: SparkSession, lake: TripLake, trip_type: str, year: str, month: str,

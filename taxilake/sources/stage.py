@@ -49,7 +49,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, root: str,
         .partitionBy(*PARTITION_KEYS)
         .parquet(root)
     )
-    written = {tuple(m) for m in (seen.get.get("months") or [])}
+    written = _observed_months(spark, seen, root, months)
     empty = spark.createDataFrame([], STAGE_VALUE_SCHEMA)
     for month in months:
         if month not in written:
@@ -57,6 +57,28 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, root: str,
     return sorted(written)
 
 
+def observed(observation: Observation) -> dict:
+    """Metrics of an observation, or an empty dict when no task reported any.
+
+    A plan over an empty input runs no task, and then nothing is observed.
+    """
+    try:
+        return dict(observation.get)
+    except Exception:  # the JVM raises a bare assertion error when no metrics row exists
+        return {}
+
+
+def _observed_months(spark: SparkSession, seen: Observation, root: str,
+                     months: list[FeedMonth]) -> set[FeedMonth]:
+    metrics = observed(seen)
+    if "months" in metrics:
+        return {tuple(m) for m in metrics["months"] or []}
+    if not months:
+        return set()
+    present = read_stage(spark, root).select(*PARTITION_KEYS).distinct().collect()
+    return {tuple(r) for r in present} & set(months)
+
+
 def write_stage(rows: DataFrame, root: str) -> None:
     """Write stage rows into their partitions, replacing only the partitions present in ``rows``."""
     (
