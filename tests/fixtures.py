@@ -13,7 +13,7 @@ def ts(text: str | None):
     return None if text is None else datetime.fromisoformat(text)
 
 
-# Edge-case yellow trips of file month 2024-01: NULL vendor, month-end and
+# Edge-case yellow trips of file month 2024-01, made up for the tests: NULL vendor, month-end and
 # year-end crossings, a negative duration, missing zones and times, and a
 # repeated trip whose zone is not in the lookup.
 EDGE_TRIPS = [
