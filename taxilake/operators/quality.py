@@ -206,7 +206,12 @@ def verify(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (),
     when all of its constraints succeed, else its level.
     """
     flat = [c for check in checks for c in check.constraints]
-    wide = constraint_metrics(df, flat, by, groups)
+    return results_from_metrics(constraint_metrics(df, flat, by, groups), checks, by)
+
+
+def results_from_metrics(wide: DataFrame, checks: Sequence[Check],
+                         by: Sequence[str] = ()) -> DataFrame:
+    """Result rows from a wide metrics frame (``m<i>`` per constraint, in check order)."""
     rows = []
     position = 0
     for check in checks:

@@ -27,13 +27,18 @@ def stage_partials(enriched: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> Dat
     These are what a streaming aggregation keeps as state, and what
     :func:`finish_stage_rows` turns into the rounded stage measures.
     """
+    return enriched.groupBy(*keys).agg(*stage_aggregates())
+
+
+def stage_aggregates() -> list[Column]:
+    """The aggregate expressions of :func:`stage_partials`."""
     aggs = [F.count("VendorID").alias("total_trips")]
     for name in _MEAN_MEASURES:
         value = F.col(name) if name == "passenger_count" else hundredths(F.col(name))
         aggs += [F.sum(value).alias(f"s_{name}"), F.count(name).alias(f"n_{name}")]
     secs = _seconds(F.col("trip_duration"))
     aggs += [F.sum(secs).alias("s_trip_duration"), F.count(secs).alias("n_trip_duration")]
-    return enriched.groupBy(*keys).agg(*aggs)
+    return aggs
 
 
 def finish_stage_rows(partials: DataFrame) -> DataFrame:

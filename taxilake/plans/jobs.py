@@ -34,6 +34,7 @@ from taxilake.plans.monthly import (
     run_month,
     seed_stage,
     stage_after,
+    trip_validation,
     validate_and_record,
     zone_lookup,
 )
@@ -390,8 +391,9 @@ def _all_months(spark: SparkSession, tables: str) -> list[tuple[str, str, str]]:
 
 def _validation_run(spark: SparkSession, tables: str, name: str) -> DataFrame:
     lake = lake_for(tables, new_run_folder(spark, name))
-    return validate_and_record(spark, _enriched(spark, tables), _all_months(spark, tables),
-                               lake, RUN_ID, RUN_TIME)
+    months = _all_months(spark, tables)
+    results = trip_validation(spark, _enriched(spark, tables), months)
+    return validate_and_record(spark, results, months, lake, RUN_ID, RUN_TIME)
 
 
 def monthly_validation_results(spark: SparkSession, tables: str) -> DataFrame:
@@ -410,10 +412,7 @@ def validation_results_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Validation CSV files of every feed-month read back as text."""
     _start(spark)
     lake = lake_for(tables, new_run_folder(spark, "results-csv"))
-    groups = spark.createDataFrame(_all_months(spark, tables),
-                                   ", ".join(f"{k} string" for k in PARTITION_KEYS))
-    results = quality.verify(_enriched(spark, tables), quality.trip_checks(), by=PARTITION_KEYS,
-                             groups=groups)
+    results = trip_validation(spark, _enriched(spark, tables), _all_months(spark, tables))
     write_validation_csv(results, lake.results)
     return read_validation_csv(spark, lake.results)
 

@@ -15,18 +15,19 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from taxilake.operators.quality import trip_checks, verification_status, verify
-from taxilake.operators.summary import borough_pair_summary
+from taxilake.operators.quality import verification_status
+from taxilake.operators.summary import finish_stage_rows
+from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.operators.trips import enrich, feed_months
 from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, PARTITION_KEYS, Feed, feed_named
+from taxilake.session import shared_folder
 from taxilake.sources.feeds import conform, feed_paths, read_feed
 from taxilake.sources.stage import (
     FeedMonth,
-    observed,
     read_stage,
     register_stage,
     replace_partitions,
@@ -128,17 +129,29 @@ def zone_lookup(spark: SparkSession, lake: TripLake) -> DataFrame:
     return borough_lookup(typed_zones(read_zone_text(spark, lake.zones)))
 
 
-def validate_and_record(spark: SparkSession, enriched: DataFrame, months: Sequence[FeedMonth],
+def month_frame(spark: SparkSession, months: Sequence[FeedMonth]) -> DataFrame:
+    """The feed-months of a run as a small DataFrame."""
+    return spark.createDataFrame(list(months), MONTH_SCHEMA)
+
+
+def trip_validation(spark: SparkSession, enriched: DataFrame, months: Sequence[FeedMonth],
+                    partials: DataFrame | None = None) -> DataFrame:
+    """Result rows of the three trip checks for every listed feed-month.
+
+    Every listed feed-month gets its seven rows, even without kept rows
+    (their metrics are then null, a Failure).
+    """
+    partials = trip_partials(enriched) if partials is None else partials
+    return trip_check_results(partials, enriched, month_frame(spark, months))
+
+
+def validate_and_record(spark: SparkSession, results: DataFrame, months: Sequence[FeedMonth],
                         lake: TripLake, run_id: str, run_time: str) -> DataFrame:
-    """Run the trip checks per feed-month, write the CSV files and append the log.
+    """Write the check results as one CSV file per feed-month and append the log.
 
-    Every listed feed-month gets its seven result rows, even without kept
-    rows (their metrics are then null, a Failure). Returns the results as
-    read back from the written files, typed, so later steps reuse the files
-    instead of recomputing the checks.
+    Returns the results as read back from the written files, typed, so later
+    steps reuse the files instead of recomputing the checks.
     """
-    groups = spark.createDataFrame(list(months), MONTH_SCHEMA)
-    results = verify(enriched, trip_checks(), by=PARTITION_KEYS, groups=groups)
     write_validation_csv(results, lake.results)
     written = read_validation_csv(spark, lake.results).where(_month_filter(months))
     typed = written.withColumn("metric", F.col("metric").cast("double"))
@@ -158,16 +171,22 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     months = sorted({(t, y, m) for t, y, m in months})
     for name, _, _ in months:
         feed_named(name)
+    shared_folder(spark)
     enriched = enrich(conformed, zone_lookup(spark, lake))
-    results = validate_and_record(spark, enriched, months, lake, run_id, run_time)
-    status = [tuple(r) for r in verification_status(results).collect()]
-    seen = Observation("enriched_rows")
-    watched = enriched.observe(seen, F.count(F.lit(1)).alias("enriched_rows"),
-                                F.count("VendorID").alias("vendor_rows"))
-    written = replace_partitions(spark, borough_pair_summary(watched), lake.stage, months)
+    # One pass over the trips yields the stage sums and the check counts per
+    # borough pair; the result is small and is written to the shared folder
+    # once, so the checks, the stage write and the run counts reuse it.
+    partials = trip_partials(enriched).checkpoint()
+    results = trip_validation(spark, enriched, months, partials)
+    recorded = validate_and_record(spark, results, months, lake, run_id, run_time)
+    status = [tuple(r) for r in verification_status(recorded).collect()]
+    written = replace_partitions(spark, finish_stage_rows(partials), lake.stage, months)
     if lake.table:
         register_stage(spark, lake.table, lake.stage)
-    return MonthlyRun(months, written, status, observed(seen))
+    totals = partials.agg(F.sum("_rows").alias("enriched_rows"),
+                          F.sum("total_trips").alias("vendor_rows")).first()
+    counts = {k: v or 0 for k, v in totals.asDict().items()}
+    return MonthlyRun(months, written, status, counts)
 
 
 def run_month(spark: SparkSession, lake: TripLake, trip_type: str, year: str, month: str,

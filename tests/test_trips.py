@@ -89,3 +89,21 @@ def test_trip_checks_on_edge_rows(spark):
     assert metrics["Uniqueness(pickup_datetime,dropoff_datetime,PULocationID,DOLocationID)"] == 0.6
     status = verification_status(results).first()
     assert (status.status, status.passed) == ("Warning", False)
+
+
+def test_check_results_from_partials_equal_generic_verify(spark, sf001):
+    from taxilake.operators.trip_quality import trip_check_results, trip_partials
+    from taxilake.operators.trips import feed_months
+    from taxilake.sources.feeds import feed_paths, read_all_conformed
+    from taxilake.sources.zones import read_zone_text
+
+    conformed = read_all_conformed(spark, feed_paths(sf001))
+    lookup = borough_lookup(typed_zones(read_zone_text(spark, f"{sf001}/taxi_zones.parquet")))
+    enriched = enrich(conformed, lookup)
+    groups = feed_months(conformed).unionByName(
+        spark.createDataFrame([("green-trip-data", "2030", "01")], "trip_type string, year string, month string"))
+    generic = verify(enriched, trip_checks(), by=("trip_type", "year", "month"), groups=groups)
+    fast = trip_check_results(trip_partials(enriched), enriched, groups)
+    assert fast.exceptAll(generic).count() == 0
+    assert generic.exceptAll(fast).count() == 0
+    assert fast.count() == 7 * groups.count()
