@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A small table stored as one large row group is read by a single task,
+    and every step before the first shuffle then runs on one core. Such an
+    input is redistributed round-robin over the default parallelism. An input
+    that already has at least that many partitions, as any large table has,
+    is returned unchanged, so large scans never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

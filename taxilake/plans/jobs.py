@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators import diagnostics, profiling, quality, reports
+from taxilake.operators.partitioning import spread_thin_input
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
     enrich,
@@ -472,15 +473,15 @@ DESCRIBED_COLUMNS = (
 def describe_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Summary statistics with exact quartiles of the yellow numeric and time columns."""
     _start(spark)
-    return profiling.describe_columns(spark.read.parquet(_t(tables, YELLOW.table)),
-                                      DESCRIBED_COLUMNS)
+    yellow = spread_thin_input(spark.read.parquet(_t(tables, YELLOW.table)))
+    return profiling.describe_columns(yellow, DESCRIBED_COLUMNS)
 
 
 def describe_columns_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The same summary with sketch quartiles, in one pass."""
     _start(spark)
-    return profiling.describe_columns_approx(spark.read.parquet(_t(tables, YELLOW.table)),
-                                             DESCRIBED_COLUMNS)
+    yellow = spread_thin_input(spark.read.parquet(_t(tables, YELLOW.table)))
+    return profiling.describe_columns_approx(yellow, DESCRIBED_COLUMNS)
 
 
 def approx_distinct_per_column(spark: SparkSession, tables: str) -> DataFrame:
