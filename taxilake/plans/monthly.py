@@ -25,7 +25,7 @@ from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.operators.trips import enrich, feed_months
 from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
-from taxilake.sources.feeds import conform, feed_paths, read_feed
+from taxilake.sources.feeds import conform, feed_paths, read_feed, read_raw_files
 from taxilake.sources.stage import (
     FeedMonth,
     read_stage,
@@ -50,7 +50,9 @@ class TripLake:
     ``feeds`` maps each feed to its raw table; ``zones`` is the lookup file;
     ``stage`` the stage table root; ``results`` the validation CSV root;
     ``log`` the validation log table; ``table`` the catalog name of the stage
-    table (not registered when None).
+    table (not registered when None). With ``layout`` ``"tables"`` each feed
+    path is a table whose rows carry ``object_key``; with ``"files"`` it is
+    the lake root holding ``raw/<feed>/year=YYYY/month=MM/`` files.
     """
 
     feeds: dict[Feed, str]
@@ -59,6 +61,30 @@ class TripLake:
     results: str
     log: str
     table: str | None = None
+    layout: str = "tables"
+
+
+def lake_for_files(root: str, zones: str, output: str, table: str | None = None,
+                   feeds: Sequence[Feed] = FEEDS) -> TripLake:
+    """A lake whose raw files live under ``<root>/raw/<feed>/year=YYYY/month=MM/``."""
+    output = output.rstrip("/")
+    return TripLake(
+        feeds={feed: root for feed in feeds},
+        zones=zones,
+        stage=f"{output}/stage",
+        results=f"{output}/validation-results",
+        log=f"{output}/validation-log",
+        table=table,
+        layout="files",
+    )
+
+
+def read_raw(spark: SparkSession, lake: TripLake, feed: Feed) -> DataFrame:
+    """One feed's raw rows with ``object_key``, from either layout."""
+    path = lake.feeds[feed]
+    if lake.layout == "files":
+        return read_raw_files(spark, path, feed)
+    return read_feed(spark, path, feed)
 
 
 def lake_for(tables: str, output: str, table: str | None = None,
@@ -100,8 +126,8 @@ def raw_trips(spark: SparkSession, lake: TripLake,
     pushes to the Parquet reader.
     """
     frames = []
-    for feed, path in lake.feeds.items():
-        raw = read_feed(spark, path, feed)
+    for feed in lake.feeds:
+        raw = read_raw(spark, lake, feed)
         if months is not None:
             wanted = [m for m in months if m[0] == feed.name]
             if not wanted:
@@ -120,8 +146,8 @@ def raw_trips(spark: SparkSession, lake: TripLake,
 
 def conform_schema(spark: SparkSession, lake: TripLake):
     """The conformed trip schema (read from the first feed's conformed plan)."""
-    feed, path = next(iter(lake.feeds.items()))
-    return conform(read_feed(spark, path, feed), feed).schema
+    feed = next(iter(lake.feeds))
+    return conform(read_raw(spark, lake, feed), feed).schema
 
 
 def zone_lookup(spark: SparkSession, lake: TripLake) -> DataFrame:

@@ -32,9 +32,12 @@ def _lookup(schema: StructType) -> dict[str, str]:
     return {name.lower(): name for name in schema.fieldNames()}
 
 
-def required_columns(feed: Feed) -> tuple[str, ...]:
-    """Declared columns the conformed trip needs, for schema checks."""
-    names = [feed.pickup, feed.dropoff, "object_key"]
+def required_columns(feed: Feed, keyed: bool = True) -> tuple[str, ...]:
+    """Declared columns the conformed trip needs, for schema checks.
+
+    ``keyed`` tables carry ``object_key`` as a column; raw files do not.
+    """
+    names = [feed.pickup, feed.dropoff] + (["object_key"] if keyed else [])
     declared = _lookup(feed.schema)
     for name, _ in TRIP_MEASURES:
         if name.lower() in declared:
@@ -42,7 +45,7 @@ def required_columns(feed: Feed) -> tuple[str, ...]:
     return tuple(dict.fromkeys(names))
 
 
-def check_feed_schema(found: StructType, feed: Feed, source: str = "") -> None:
+def check_feed_schema(found: StructType, feed: Feed, source: str = "", keyed: bool = True) -> None:
     """Fail when a column the conformed trip needs is missing or has an unusable type.
 
     Names match case-insensitively, as feeds change the case of their ids
@@ -50,13 +53,14 @@ def check_feed_schema(found: StructType, feed: Feed, source: str = "") -> None:
     """
     present = {f.name.lower(): f for f in found.fields}
     declared = {f.name.lower(): f for f in feed.schema.fields}
-    missing = [n for n in required_columns(feed) if n.lower() not in present]
+    required = required_columns(feed, keyed)
+    missing = [n for n in required if n.lower() not in present]
     if missing:
         raise ValueError(f"{feed.name} input {source} lacks required columns {missing}")
     wrong = [
         f"{n}: {present[n.lower()].dataType.simpleString()} (declared "
         f"{declared[n.lower()].dataType.simpleString()})"
-        for n in required_columns(feed)
+        for n in required
         if not _compatible(present[n.lower()].dataType, declared[n.lower()].dataType)
     ]
     if wrong:
@@ -80,6 +84,25 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_raw_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """Raw files of one feed as laid out in the lake, with each row's ``object_key``.
+
+    Files live under ``<root>/raw/<feed>/year=YYYY/month=MM/``; the key is
+    the file's path from ``raw/`` on. Folders are read recursively (the
+    ``year=``/``month=`` folders are not turned into columns), and a filter
+    on ``object_key`` prunes whole files before they are opened, because the
+    key depends only on the file path. One file footer is checked against
+    the declared schema; files are then read with the declared types.
+    """
+    base = f"{root.rstrip('/')}/raw/{feed.name}"
+    reader = spark.read.option("recursiveFileLookup", "true")
+    check_feed_schema(reader.parquet(base).schema, feed, base, keyed=False)
+    declared = StructType([f for f in feed.schema.fields if f.name != "object_key"])
+    key = F.concat(F.lit(f"raw/{feed.name}/"),
+                   F.substring_index(F.col("_metadata.file_path"), f"/raw/{feed.name}/", -1))
+    return reader.schema(declared).parquet(base).select("*", key.alias("object_key"))
+
+
 def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
     """Conform one raw feed to the common trip schema.
 

@@ -99,3 +99,23 @@ def test_feeds_without_vendor_count_every_trip(spark, sf001):
     stage = borough_pair_summary(enriched)
     assert stage.agg(F.sum("total_trips")).first()[0] == enriched.count()
     assert stage.where("avg_fare_amount IS NOT NULL").count() == 0
+
+
+def test_raw_file_layout_gives_the_same_stage(spark, sf001, tmp_path):
+    from taxilake.plans.monthly import lake_for, lake_for_files
+    root = str(tmp_path / "lake")
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    for (key,) in yellow.select("object_key").distinct().collect():
+        yellow.where(F.col("object_key") == key).drop("object_key").coalesce(1) \
+            .write.parquet(f"{root}/{key}")
+    # A file of another month that is not Parquet: a month's load must never open it.
+    os.makedirs(f"{root}/raw/yellow-trip-data/year=2031/month=01")
+    with open(f"{root}/raw/yellow-trip-data/year=2031/month=01/broken.parquet", "w") as handle:
+        handle.write("not parquet")
+    files = lake_for_files(root, f"{sf001}/taxi_zones.parquet", str(tmp_path / "out-files"),
+                           feeds=[YELLOW])
+    tables = lake_for(sf001, str(tmp_path / "out-tables"), feeds=[YELLOW])
+    for lake in (files, tables):
+        run_month(spark, lake, "yellow-trip-data", "2024", "01", "r", "2024-04-02T06:00:00Z")
+    assert _sorted(read_stage(spark, files.stage).collect()) == _sorted(
+        read_stage(spark, tables.stage).collect())
