@@ -98,6 +98,10 @@ def register_stage(spark: SparkSession, table: str, root: str) -> None:
     call then adds partitions written since. Errors are raised, not swallowed.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGE_SCHEMA.fields)
+    if spark.catalog.tableExists(table):
+        location = table_location(spark, table)
+        if location.rstrip("/").removeprefix("file:") != root.rstrip("/").removeprefix("file:"):
+            raise ValueError(f"table {table} already points at {location}, not {root}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_KEYS)}) LOCATION '{root}'"
@@ -106,6 +110,12 @@ def register_stage(spark: SparkSession, table: str, root: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage location the catalog records for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
 def listed_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The catalog's partitions of ``table`` as ``trip_type``, ``year``, ``month`` text columns."""
     spec = spark.sql(f"SHOW PARTITIONS {table}")

@@ -119,3 +119,16 @@ def test_raw_file_layout_gives_the_same_stage(spark, sf001, tmp_path):
         run_month(spark, lake, "yellow-trip-data", "2024", "01", "r", "2024-04-02T06:00:00Z")
     assert _sorted(read_stage(spark, files.stage).collect()) == _sorted(
         read_stage(spark, tables.stage).collect())
+
+
+def test_registering_a_name_bound_elsewhere_fails(spark, tmp_path):
+    from taxilake.sources.stage import register_stage, write_stage
+    from taxilake.schemas import STAGE_SCHEMA
+    rows = spark.createDataFrame([("yellow-trip-data", "2024", "01", "Queens", None, 1)
+                                  + (None,) * 9], STAGE_SCHEMA)
+    write_stage(rows, str(tmp_path / "a"))
+    register_stage(spark, "bound_stage", str(tmp_path / "a"))
+    register_stage(spark, "bound_stage", str(tmp_path / "a"))
+    with pytest.raises(ValueError):
+        register_stage(spark, "bound_stage", str(tmp_path / "b"))
+    assert spark.sql("SHOW PARTITIONS bound_stage").count() == 1
