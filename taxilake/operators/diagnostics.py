@@ -132,3 +132,19 @@ def step_row_counts(raw_keyed: DataFrame, lookup: DataFrame, zone_rows: int) ->
         F.lit(zone_rows).cast("long").alias("zone_rows"),
     )
 
+
+
+def zone_coverage(enriched: DataFrame) -> DataFrame:
+    """Per feed-month: kept trips and the share whose pickup and dropoff zones have a borough.
+
+    A low share means the zone lookup is behind the feed (new zone ids) or
+    the feed carries invalid ids; both distort the borough reports.
+    """
+    rows = F.count(F.lit(1))
+    return enriched.groupBy(*PARTITION_KEYS).agg(
+        rows.alias("kept_rows"),
+        F.count("PUBorough").alias("pickup_matched"),
+        F.count("DOBorough").alias("dropoff_matched"),
+        (F.count("PUBorough") / rows).alias("pickup_share"),
+        (F.count("DOBorough") / rows).alias("dropoff_share"),
+    )

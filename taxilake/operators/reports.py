@@ -8,7 +8,7 @@ oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.exact import hundredths, rounded_ratio
@@ -131,3 +131,43 @@ SELECT vehicle_type, pickup_borough, dropoff_borough,
 FROM g WHERE n > 100
 ORDER BY avg_revenue_per_trip DESC NULLS LAST, vehicle_type, pickup_borough, dropoff_borough
 """
+
+
+def trips_month_over_month(stage: DataFrame) -> DataFrame:
+    """Trips per feed and month with the previous month's trips and the change.
+
+    The stage rows are first summed per feed-month (a few rows per month), so
+    the ordered window per feed runs over one row per month, however many
+    trips a feed has. ``previous_trips`` is null for a feed's first month and
+    when the previous stored month is not the calendar month before.
+    """
+    monthly = stage.groupBy("trip_type", "year", "month").agg(
+        F.sum("total_trips").alias("total_trips"))
+    order = Window.partitionBy("trip_type").orderBy("year", "month")
+    index = F.col("year").cast("int") * 12 + F.col("month").cast("int")
+    prev_index = F.lag(index).over(order)
+    prev_trips = F.lag("total_trips").over(order)
+    with_prev = monthly.select(
+        "trip_type", "year", "month", "total_trips",
+        F.when(prev_index == index - 1, prev_trips).alias("previous_trips"),
+    )
+    return with_prev.select(
+        "*", (F.col("total_trips") - F.col("previous_trips")).alias("change"),
+    ).orderBy("trip_type", "year", "month")
+
+
+# DuckDB statement of :func:`trips_month_over_month` over a stage relation ``{stage}``.
+TRIPS_MONTH_OVER_MONTH_SQL = """
+WITH m AS (SELECT trip_type, year, month, CAST(sum(total_trips) AS BIGINT) AS total_trips
+           FROM {stage} GROUP BY trip_type, year, month),
+     w AS (SELECT *, lag(CAST(year AS INTEGER) * 12 + CAST(month AS INTEGER))
+                       OVER (PARTITION BY trip_type ORDER BY year, month) AS prev_index,
+                  lag(total_trips) OVER (PARTITION BY trip_type ORDER BY year, month) AS prev_trips
+           FROM m)
+SELECT trip_type, year, month, total_trips,
+       CASE WHEN prev_index = CAST(year AS INTEGER) * 12 + CAST(month AS INTEGER) - 1
+            THEN prev_trips END AS previous_trips,
+       total_trips - CASE WHEN prev_index = CAST(year AS INTEGER) * 12 + CAST(month AS INTEGER) - 1
+                          THEN prev_trips END AS change
+FROM w ORDER BY trip_type, year, month
+"""

@@ -12,6 +12,7 @@ from taxilake.operators.reports import (
     AVG_DURATION_BY_DROPOFF_BOROUGH_SQL,
     REVENUE_PER_TRIP_BY_ROUTE_SQL,
     TRIPS_BY_BOROUGH_AND_MONTH_SQL,
+    TRIPS_MONTH_OVER_MONTH_SQL,
 )
 from taxilake.operators.summary import borough_pair_summary_sql
 from taxilake.operators.trips import ZONE_LOOKUP_SQL, enriched_trips_sql
@@ -342,3 +343,12 @@ TRIPS_BY_BOROUGH_AND_MONTH_MERGED_SQL = TRIPS_BY_BOROUGH_AND_MONTH_SQL.format(st
 REVENUE_PER_TRIP_BY_ROUTE_MERGED_SQL = REVENUE_PER_TRIP_BY_ROUTE_SQL.format(stage=_MERGED)
 AVG_DISTANCE_BY_PICKUP_BOROUGH_RAW_MONTHS_SQL = AVG_DISTANCE_BY_PICKUP_BOROUGH_SQL.format(stage=_FRESH)
 AVG_DURATION_BY_DROPOFF_BOROUGH_RAW_MONTHS_SQL = AVG_DURATION_BY_DROPOFF_BOROUGH_SQL.format(stage=_FRESH)
+TRIPS_MONTH_OVER_MONTH_MERGED_SQL = TRIPS_MONTH_OVER_MONTH_SQL.format(stage=_MERGED)
+
+ZONE_COVERAGE_BY_MONTH_SQL = f"""
+SELECT trip_type, year, month, CAST(count(*) AS BIGINT) AS kept_rows,
+       CAST(count(PUBorough) AS BIGINT) AS pickup_matched,
+       CAST(count(DOBorough) AS BIGINT) AS dropoff_matched,
+       count(PUBorough) / count(*) AS pickup_share, count(DOBorough) / count(*) AS dropoff_share
+FROM ({ENRICHED_TRIPS_SQL}) GROUP BY trip_type, year, month
+"""

@@ -291,6 +291,12 @@ def avg_duration_by_dropoff_borough_raw_months(spark: SparkSession, tables: str)
     return reports.avg_duration_by_dropoff_borough(_fresh_stage(spark, tables))
 
 
+def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly trips per feed over history merged with the raw months, with the change."""
+    _start(spark)
+    return reports.trips_month_over_month(_merged_stage(spark, tables))
+
+
 # --- quality -------------------------------------------------------------------
 
 def _per_month(df: DataFrame, constraint: quality.Constraint) -> DataFrame:
@@ -528,6 +534,12 @@ def unmatched_location_ids(spark: SparkSession, tables: str) -> DataFrame:
     return diagnostics.unmatched_location_ids(_conformed(spark, tables), _lookup(spark, tables))
 
 
+def zone_coverage_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed-month, the share of kept trips whose zones resolve to a borough."""
+    _start(spark)
+    return diagnostics.zone_coverage(_enriched(spark, tables))
+
+
 def run_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Row counts after each step of the monthly load, per feed-month."""
     _start(spark)

@@ -6,16 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: wall-clock arithmetic in UTC, adaptive
-# execution (partition coalescing and skew-join splitting at run time), and
-# string partition values read back as text ('01', not 1).
+# Settings the jobs rely on: a UTC session, so instants print the same
+# everywhere, and adaptive execution (partition coalescing and skew-join
+# splitting at run time). Partition overwrite mode and partition value types
+# are passed with each write and read instead of being set session-wide.
 JOB_SETTINGS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

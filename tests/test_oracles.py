@@ -58,6 +58,8 @@ CASES = [
     (jobs.unmatched_location_ids, sql.UNMATCHED_LOCATION_IDS_SQL),
     (jobs.misfiled_trip_rows, sql.MISFILED_TRIP_ROWS_SQL),
     (jobs.borough_pair_summary_job, sql.STAGE_ROWS_SQL),
+    (jobs.zone_coverage_by_month, sql.ZONE_COVERAGE_BY_MONTH_SQL),
+    (jobs.trips_month_over_month, sql.TRIPS_MONTH_OVER_MONTH_MERGED_SQL),
 ]
 
 
