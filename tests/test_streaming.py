@@ -53,3 +53,47 @@ def test_ingest_restart_handles_new_notices_only(spark, sf001):
     assert spark.read.parquet(lake.log).count() > logged
     skipped = spark.read.parquet(f"{work}/skipped")
     assert skipped.where(F.col("object_key_decoded").contains("taxi_zone_lookup")).count() == 1
+
+
+def test_replayed_ingest_batch_leaves_stage_unchanged(spark, sf001):
+    from taxilake.sources.arrivals import read_arrivals
+    from taxilake.streaming.ingest import ingest_batch
+
+    work = tempfile.mkdtemp(prefix="taxilake-replay-")
+    lake = lake_for(sf001, f"{work}/lake")
+    notices = read_arrivals(spark, f"{sf001}/trip_arrivals.parquet").where(
+        F.col("object_key").contains("yellow"))
+    ingest_batch(spark, lake, notices, 0, "run", "t", f"{work}/skipped")
+    first = sorted(map(str, read_stage(spark, lake.stage).collect()))
+    ingest_batch(spark, lake, notices, 0, "run", "t", f"{work}/skipped")
+    assert sorted(map(str, read_stage(spark, lake.stage).collect())) == first
+    log = spark.read.parquet(lake.log)
+    assert log.select("ValidationID").distinct().count() * 2 == log.count()
+
+
+def test_stage_stream_restart_equals_batch(spark, sf001):
+    from taxilake.operators.summary import borough_pair_summary
+    from taxilake.operators.trips import enrich
+    from taxilake.schemas import YELLOW
+    from taxilake.sources.feeds import conform
+    from taxilake.sources.zones import borough_lookup, read_zone_text, typed_zones
+    from taxilake.streaming.stage_stream import start_stage_stream
+
+    work = tempfile.mkdtemp(prefix="taxilake-stagestream-")
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    keys = sorted(r[0] for r in yellow.select("object_key").distinct().collect())
+    lookup = borough_lookup(typed_zones(read_zone_text(spark, f"{sf001}/taxi_zones.parquet")))
+
+    def run():
+        rows = spark.readStream.schema(YELLOW.schema).parquet(f"{work}/in")
+        start_stage_stream(spark, rows, YELLOW, lookup, f"{work}/stage", f"{work}/ckpt").awaitTermination()
+
+    # The oldest file arrives last, so a late month updates rows already written.
+    order = keys[1:] + keys[:1]
+    for i, key in enumerate(order):
+        yellow.where(F.col("object_key") == key).coalesce(1).write.parquet(f"{work}/in/f={i}")
+        if i in (0, len(order) - 1):
+            run()
+    got = read_stage(spark, f"{work}/stage")
+    want = borough_pair_summary(enrich(conform(yellow, YELLOW), lookup))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
