@@ -23,7 +23,7 @@ def lake(spark, sf001):
     yellow.unionByName(extra).write.parquet(f"{out}/yellow_trips.parquet")
     return TripLake(feeds={YELLOW: f"{out}/yellow_trips.parquet"}, zones=f"{sf001}/taxi_zones.parquet",
                     stage=f"{out}/stage", results=f"{out}/results", log=f"{out}/log",
-                    table="lake_test_stage")
+                    table=f"lake_test_stage_{os.path.basename(out).replace('-', '_')}")
 
 
 def _sorted(rows):
@@ -48,7 +48,7 @@ def test_rerun_is_idempotent_and_leaves_other_months(spark, lake):
     assert run.written == [("yellow-trip-data", "2024", "01")]
     assert _sorted(read_stage(spark, lake.stage).collect()) == before
     assert _files(other) == other_files
-    listed = spark.sql("SHOW PARTITIONS lake_test_stage").count()
+    listed = spark.sql(f"SHOW PARTITIONS {lake.table}").count()
     assert listed == 4
 
 
