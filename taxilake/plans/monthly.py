@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from taxilake.operators.joins import broadcast_if_small
 from taxilake.operators.quality import verification_status
 from taxilake.operators.summary import finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
@@ -233,7 +234,7 @@ def merge_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
     A history row is kept only when its feed-month has no fresh rows; a
     rebuilt partition is never mixed with old rows.
     """
-    rebuilt = fresh.select(*PARTITION_KEYS).distinct()
+    rebuilt = broadcast_if_small(fresh.select(*PARTITION_KEYS).distinct())
     kept = history.join(rebuilt, list(PARTITION_KEYS), "left_anti")
     return kept.unionByName(fresh.select(*history.columns))
 

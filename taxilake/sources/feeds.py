@@ -10,7 +10,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    IntegerType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from taxilake.functions.keys import key_month, key_year
 from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, TRIP_MEASURES, Feed
@@ -92,12 +101,17 @@ def read_raw_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     ``year=``/``month=`` folders are not turned into columns), and a filter
     on ``object_key`` prunes whole files before they are opened, because the
     key depends only on the file path. One file footer is checked against
-    the declared schema; files are then read with the declared types.
+    the declared schema. Integer columns are read as bigint, so files written
+    with int and with bigint ids read together (Spark widens on read);
+    :func:`conform` narrows them back.
     """
     base = f"{root.rstrip('/')}/raw/{feed.name}"
     reader = spark.read.option("recursiveFileLookup", "true")
     check_feed_schema(reader.parquet(base).schema, feed, base, keyed=False)
-    declared = StructType([f for f in feed.schema.fields if f.name != "object_key"])
+    declared = StructType([
+        StructField(f.name, LongType() if isinstance(f.dataType, IntegerType) else f.dataType, True)
+        for f in feed.schema.fields if f.name != "object_key"
+    ])
     key = F.concat(F.lit(f"raw/{feed.name}/"),
                    F.substring_index(F.col("_metadata.file_path"), f"/raw/{feed.name}/", -1))
     return reader.schema(declared).parquet(base).select("*", key.alias("object_key"))
