@@ -139,10 +139,9 @@ def raw_trips(spark: SparkSession, lake: TripLake,
         frames.append(conform(raw, feed))
     if not frames:
         return spark.createDataFrame([], conform_schema(spark, lake))
-    out = reduce(lambda a, b: a.unionByName(b), frames).select(*CONFORMED_COLUMNS)
-    if months is not None:
-        out = out.where(_month_filter(months))
-    return out
+    # The pushed ``contains`` predicates already select the months' rows; the
+    # rows' own year and month come from the same key.
+    return reduce(lambda a, b: a.unionByName(b), frames).select(*CONFORMED_COLUMNS)
 
 
 def conform_schema(spark: SparkSession, lake: TripLake):
