@@ -147,3 +147,13 @@ def test_raw_files_with_int_and_bigint_ids_read_together(spark, sf001, tmp_path)
     raw = read_raw_files(spark, root, YELLOW)
     assert raw.count() == yellow.count()
     assert raw.agg(F.sum("PULocationID")).first()[0] == yellow.agg(F.sum("PULocationID")).first()[0]
+
+
+def test_command_line_month_run(spark, sf001, tmp_path):
+    from taxilake.plans.cli import main
+    out = str(tmp_path / "out")
+    report = main(["month", "--tables", sf001, "--output", out, "--feed", "yellow-trip-data",
+                   "--year", "2024", "--month", "02", "--run-id", "cli", "--run-time",
+                   "2024-04-02T06:00:00Z"])
+    assert report["written"] == [("yellow-trip-data", "2024", "02")]
+    assert read_stage(spark, f"{out}/stage").count() > 0
