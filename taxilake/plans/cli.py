@@ -2,8 +2,8 @@
 
 Examples::
 
-    spark-submit -m taxilake.plans.cli month --tables /lake/tables --output /lake/out \\
-        --feed yellow-trip-data --year 2024 --month 01 --table trip_stage
+    spark-submit --py-files taxilake.zip taxilake/plans/cli.py month --tables /lake/tables \\
+        --output /lake/out --feed yellow-trip-data --year 2024 --month 01 --table trip_stage
     python -m taxilake.plans.cli backfill --tables /lake/tables --output /lake/out
     python -m taxilake.plans.cli month --files /lake --zones /lake/taxi_zones.csv ...
     python -m taxilake.plans.cli ingest --tables /lake/tables --output /lake/out \\

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxilake.operators import diagnostics, profiling, quality, reports
 from taxilake.operators.partitioning import spread_thin_input
@@ -37,9 +38,17 @@ from taxilake.plans.monthly import (
     stage_after,
     trip_validation,
     validate_and_record,
-    zone_lookup,
 )
-from taxilake.schemas import FEEDS, FHV, FHVHV, GREEN, PARTITION_KEYS, STAGE_COLUMNS, YELLOW
+from taxilake.schemas import (
+    ARRIVALS_SCHEMA,
+    FEEDS,
+    FHV,
+    FHVHV,
+    GREEN,
+    PARTITION_KEYS,
+    STAGE_COLUMNS,
+    YELLOW,
+)
 from taxilake.session import apply_job_settings, new_run_folder
 from taxilake.sources import arrivals as arrival_src
 from taxilake.sources.feeds import feed_paths, read_all_conformed, read_conformed, read_feed
@@ -51,6 +60,9 @@ from taxilake.sources.validation_io import (
     write_validation_csv,
 )
 from taxilake.sources.zones import borough_lookup, read_zone_text, typed_zones
+from taxilake.streaming.dedup import start_dedup
+from taxilake.streaming.ingest import start_ingest
+from taxilake.streaming.stage_stream import start_stage_stream
 
 # The reference month of the single-month jobs.
 MONTH = ("yellow-trip-data", "2024", "01")
@@ -572,16 +584,13 @@ def _table_name(prefix: str) -> str:
 
 # --- streaming -----------------------------------------------------------------
 
-def _stream_of(spark: SparkSession, tables: str, name: str, schema) -> DataFrame:
+def _stream_of(spark: SparkSession, tables: str, name: str, schema: StructType) -> DataFrame:
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(tables))
 
 
 def arrival_triggered_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Notices read as a stream drive monthly loads; returns the stage table afterwards."""
-    from taxilake.schemas import ARRIVALS_SCHEMA
-    from taxilake.streaming.ingest import start_ingest
-
     _start(spark)
     run = new_run_folder(spark, "ingest")
     lake = lake_for(tables, run, _table_name("ingest"))
@@ -594,9 +603,6 @@ def arrival_triggered_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def arrivals_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Notices read as a stream, collapsed to one row per upload."""
-    from taxilake.schemas import ARRIVALS_SCHEMA
-    from taxilake.streaming.dedup import start_dedup
-
     _start(spark)
     run = new_run_folder(spark, "dedup")
     notices = _stream_of(spark, tables, "trip_arrivals", ARRIVALS_SCHEMA)
@@ -606,8 +612,6 @@ def arrivals_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def stage_stream_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     """Yellow stage rows maintained from the yellow feed read as a stream."""
-    from taxilake.streaming.stage_stream import start_stage_stream
-
     _start(spark)
     run = new_run_folder(spark, "stage-stream")
     rows = _stream_of(spark, tables, YELLOW.table, YELLOW.schema)
