@@ -12,9 +12,15 @@ from taxilake.schemas import ZONE_TEXT_SCHEMA
 
 
 def read_zone_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup as text columns, from CSV (with a header) or Parquet."""
+    """Read the lookup as text columns, from CSV (with a header) or Parquet.
+
+    The CSV follows RFC 4180: quoted fields may hold commas and doubled
+    quotes; spaces and non-ASCII letters are kept as they are; an empty field
+    is null, while the text ``N/A`` is a value.
+    """
     if path.lower().endswith(".csv"):
-        return spark.read.schema(ZONE_TEXT_SCHEMA).option("header", True).csv(path)
+        return (spark.read.schema(ZONE_TEXT_SCHEMA).option("header", True)
+                .option("escape", '"').option("encoding", "UTF-8").csv(path))
     return spark.read.parquet(path).select(
         *[F.col(f.name).cast("string").alias(f.name) for f in ZONE_TEXT_SCHEMA.fields]
     )

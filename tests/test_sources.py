@@ -42,3 +42,16 @@ def test_zone_ids_are_trimmed_and_never_fail(spark):
         [(" 7 ", "Queens", "A", "Boro Zone"), ("x1", "Bronx", "B", None), ("264", "Unknown", "NV", None)],
         "LocationID string, Borough string, Zone string, service_zone string")
     assert [r.LocationID for r in typed_zones(zones).collect()] == [7, None, 264]
+
+
+def test_zone_csv_reads_like_the_parquet_copy(spark, sf001, tmp_path):
+    from taxilake.sources.zones import read_zone_text
+    zones = spark.read.parquet(f"{sf001}/taxi_zones.parquet").toPandas()
+    # A zone name made up for the test, with a comma, quotes, an accent and a trailing space.
+    zones.loc[0, "Zone"] = 'Pier "A", Café '
+    path = str(tmp_path / "taxi_zone_lookup.csv")
+    zones.to_csv(path, index=False)
+    got = sorted(tuple(r) for r in read_zone_text(spark, path).fillna("<null>").collect())
+    want = sorted(tuple("<null>" if v is None else v for v in row)
+                  for row in zones.astype(object).where(zones.notna(), None).itertuples(index=False))
+    assert got == want
