@@ -21,7 +21,6 @@ from taxilake.operators.partitioning import spread_thin_input
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
     enrich,
-    feed_months,
     filter_located,
     filter_period,
     select_month,
@@ -33,6 +32,7 @@ from taxilake.plans.monthly import (
     backfill,
     lake_for,
     merge_history,
+    named_months,
     run_month,
     seed_stage,
     stage_after,
@@ -404,13 +404,9 @@ def validate_trips(spark: SparkSession, tables: str) -> DataFrame:
     return quality.verify(enriched, quality.trip_checks(), by=PARTITION_KEYS, groups=groups)
 
 
-def _all_months(spark: SparkSession, tables: str) -> list[tuple[str, str, str]]:
-    return sorted(tuple(r) for r in feed_months(_conformed(spark, tables)).collect())
-
-
 def _validation_run(spark: SparkSession, tables: str, name: str) -> DataFrame:
     lake = lake_for(tables, new_run_folder(spark, name))
-    months = _all_months(spark, tables)
+    months = named_months(spark, lake)
     results = trip_validation(spark, _enriched(spark, tables), months)
     return validate_and_record(spark, results, months, lake, RUN_ID, RUN_TIME)
 
@@ -431,7 +427,7 @@ def validation_results_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Validation CSV files of every feed-month read back as text."""
     _start(spark)
     lake = lake_for(tables, new_run_folder(spark, "results-csv"))
-    results = trip_validation(spark, _enriched(spark, tables), _all_months(spark, tables))
+    results = trip_validation(spark, _enriched(spark, tables), named_months(spark, lake))
     write_validation_csv(results, lake.results)
     return read_validation_csv(spark, lake.results)
 

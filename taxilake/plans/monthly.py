@@ -23,7 +23,8 @@ from taxilake.operators.joins import broadcast_if_small
 from taxilake.operators.quality import verification_status
 from taxilake.operators.summary import finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
-from taxilake.operators.trips import enrich, feed_months
+from taxilake.functions.keys import key_month, key_year
+from taxilake.operators.trips import enrich
 from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
 from taxilake.sources.feeds import conform, feed_paths, read_feed, read_raw_files
@@ -150,6 +151,24 @@ def conform_schema(spark: SparkSession, lake: TripLake):
     return conform(read_raw(spark, lake, feed), feed).schema
 
 
+def named_months(spark: SparkSession, lake: TripLake) -> list[FeedMonth]:
+    """Every feed-month named by a raw file key.
+
+    Keys are made distinct first (one partial row per key and task), and
+    only the distinct keys are parsed; the list holds one entry per feed and
+    month, so it is small however many trips there are.
+    """
+    frames = [
+        read_raw(spark, lake, feed).select("object_key").distinct()
+        .select(F.lit(feed.name).alias("trip_type"),
+                key_year(F.col("object_key")).alias("year"),
+                key_month(F.col("object_key")).alias("month"))
+        for feed in lake.feeds
+    ]
+    keys = reduce(lambda a, b: a.unionByName(b), frames)
+    return sorted(tuple(r) for r in keys.where(F.col("year").isNotNull()).distinct().collect())
+
+
 def zone_lookup(spark: SparkSession, lake: TripLake) -> DataFrame:
     """One borough per integer zone id."""
     return borough_lookup(typed_zones(read_zone_text(spark, lake.zones)))
@@ -193,7 +212,7 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     """
     conformed = raw_trips(spark, lake, months)
     if months is None:
-        months = [tuple(r) for r in feed_months(conformed).collect()]
+        months = named_months(spark, lake)
     months = sorted({(t, y, m) for t, y, m in months})
     for name, _, _ in months:
         feed_named(name)
