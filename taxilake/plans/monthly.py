@@ -25,9 +25,15 @@ from taxilake.operators.summary import finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.functions.keys import key_month, key_year
 from taxilake.operators.trips import enrich
-from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, PARTITION_KEYS, Feed, feed_named
+from taxilake.schemas import CONFORMED_COLUMNS, CONFORMED_SCHEMA, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
-from taxilake.sources.feeds import conform, feed_paths, read_feed, read_raw_files
+from taxilake.sources.feeds import (
+    conform,
+    feed_paths,
+    read_feed,
+    read_raw_files,
+    read_raw_month,
+)
 from taxilake.sources.stage import (
     FeedMonth,
     read_stage,
@@ -127,6 +133,8 @@ def raw_trips(spark: SparkSession, lake: TripLake,
     ``contains('year=YYYY/month=MM')`` predicate on ``object_key`` that Spark
     pushes to the Parquet reader.
     """
+    if lake.layout == "files" and months is not None:
+        return _raw_months_from_files(spark, lake, months)
     frames = []
     for feed in lake.feeds:
         raw = read_raw(spark, lake, feed)
@@ -139,16 +147,24 @@ def raw_trips(spark: SparkSession, lake: TripLake,
             raw = raw.where(named)
         frames.append(conform(raw, feed))
     if not frames:
-        return spark.createDataFrame([], conform_schema(spark, lake))
+        return spark.createDataFrame([], CONFORMED_SCHEMA)
     # The pushed ``contains`` predicates already select the months' rows; the
     # rows' own year and month come from the same key.
     return reduce(lambda a, b: a.unionByName(b), frames).select(*CONFORMED_COLUMNS)
 
 
-def conform_schema(spark: SparkSession, lake: TripLake):
-    """The conformed trip schema (read from the first feed's conformed plan)."""
-    feed = next(iter(lake.feeds))
-    return conform(read_raw(spark, lake, feed), feed).schema
+def _raw_months_from_files(spark: SparkSession, lake: TripLake,
+                           months: Sequence[FeedMonth]) -> DataFrame:
+    """Raw trips of the given months on the file layout, each month read with its own schema."""
+    frames = []
+    for feed in lake.feeds:
+        for _, year, month in sorted(m for m in set(months) if m[0] == feed.name):
+            raw = read_raw_month(spark, lake.feeds[feed], feed, year, month)
+            if raw is not None:
+                frames.append(conform(raw, feed).select(*CONFORMED_COLUMNS))
+    if not frames:
+        return spark.createDataFrame([], CONFORMED_SCHEMA)
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def named_months(spark: SparkSession, lake: TripLake) -> list[FeedMonth]:
@@ -210,9 +226,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
 
     The validation status is returned, never used to block the stage write.
     """
-    conformed = raw_trips(spark, lake, months)
     if months is None:
         months = named_months(spark, lake)
+    conformed = raw_trips(spark, lake, months)
     months = sorted({(t, y, m) for t, y, m in months})
     for name, _, _ in months:
         feed_named(name)

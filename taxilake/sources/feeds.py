@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -117,6 +118,30 @@ def read_raw_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     return reader.schema(declared).parquet(base).select("*", key.alias("object_key"))
 
 
+def read_raw_month(spark: SparkSession, root: str, feed: Feed, year: str,
+                   month: str) -> DataFrame | None:
+    """One feed-month's raw files, read with the schema of their own footers.
+
+    Published feeds change column types between years (an id written as int,
+    then as bigint; a count as bigint, then as double), and Parquet readers
+    only widen int to bigint or double. Reading each month folder with its
+    own schema and conforming it (:func:`conform` casts to the declared
+    types) lets any mix of months load together. Returns None when the month
+    has no files.
+    """
+    path = f"{root.rstrip('/')}/raw/{feed.name}/year={year}/month={month}"
+    try:
+        raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    check_feed_schema(raw.schema, feed, path, keyed=False)
+    key = F.concat(F.lit(f"raw/{feed.name}/"),
+                   F.substring_index(F.col("_metadata.file_path"), f"/raw/{feed.name}/", -1))
+    return raw.select("*", key.alias("object_key"))
+
+
 def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
     """Conform one raw feed to the common trip schema.
 

@@ -157,3 +157,24 @@ def test_command_line_month_run(spark, sf001, tmp_path):
                    "2024-04-02T06:00:00Z"])
     assert report["written"] == [("yellow-trip-data", "2024", "02")]
     assert read_stage(spark, f"{out}/stage").count() > 0
+
+
+def test_months_with_different_column_types_load_together(spark, sf001, tmp_path):
+    from taxilake.plans.monthly import lake_for, lake_for_files
+    root = str(tmp_path / "lake")
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    keys = sorted(r[0] for r in yellow.select("object_key").distinct().collect())
+    for i, key in enumerate(keys):
+        part = yellow.where(F.col("object_key") == key).drop("object_key")
+        if i % 2:
+            # Another year's writer: bigint ids and a double passenger count.
+            part = (part.withColumn("VendorID", F.col("VendorID").cast("long"))
+                    .withColumn("passenger_count", F.col("passenger_count").cast("double")))
+        part.coalesce(1).write.parquet(f"{root}/{key}")
+    files = lake_for_files(root, f"{sf001}/taxi_zones.parquet", str(tmp_path / "out-files"),
+                           feeds=[YELLOW])
+    tables = lake_for(sf001, str(tmp_path / "out-tables"), feeds=[YELLOW])
+    backfill(spark, files, "r", "2024-04-02T06:00:00Z")
+    backfill(spark, tables, "r", "2024-04-02T06:00:00Z")
+    assert _sorted(read_stage(spark, files.stage).collect()) == _sorted(
+        read_stage(spark, tables.stage).collect())
