@@ -352,3 +352,28 @@ SELECT trip_type, year, month, CAST(count(*) AS BIGINT) AS kept_rows,
        count(PUBorough) / count(*) AS pickup_share, count(DOBorough) / count(*) AS dropoff_share
 FROM ({ENRICHED_TRIPS_SQL}) GROUP BY trip_type, year, month
 """
+
+STAGE_MONTH_COMPARE_SQL = f"""
+WITH fresh AS ({STAGE_ROWS_SQL}),
+     rebuilt AS (SELECT DISTINCT trip_type, year, month FROM fresh),
+     old AS (SELECT h.* FROM trip_summaries h JOIN rebuilt r
+             ON h.trip_type = r.trip_type AND h.year = r.year AND h.month = r.month)
+SELECT coalesce(n.trip_type, o.trip_type) AS trip_type, coalesce(n.year, o.year) AS year,
+       coalesce(n.month, o.month) AS month,
+       CASE WHEN n.trip_type IS NOT NULL THEN n.PUBorough ELSE o.PUBorough END AS PUBorough,
+       CASE WHEN n.trip_type IS NOT NULL THEN n.DOBorough ELSE o.DOBorough END AS DOBorough,
+       o.total_trips AS history_trips, n.total_trips AS fresh_trips,
+       o.avg_total_amount AS history_avg_total_amount, n.avg_total_amount AS fresh_avg_total_amount,
+       CASE WHEN o.trip_type IS NULL THEN 'new' WHEN n.trip_type IS NULL THEN 'dropped'
+            WHEN (o.total_trips, o.avg_trip_distance, o.avg_trip_duration, o.avg_passenger_count,
+                  o.avg_total_amount, o.avg_tip_amount, o.avg_fare_amount, o.avg_extra,
+                  o.total_trip_distance, o.total_trip_duration)
+                 IS DISTINCT FROM
+                 (n.total_trips, n.avg_trip_distance, n.avg_trip_duration, n.avg_passenger_count,
+                  n.avg_total_amount, n.avg_tip_amount, n.avg_fare_amount, n.avg_extra,
+                  n.total_trip_distance, n.total_trip_duration) THEN 'changed'
+            ELSE 'same' END AS change
+FROM old o FULL OUTER JOIN fresh n
+  ON o.trip_type = n.trip_type AND o.year = n.year AND o.month = n.month
+ AND o.PUBorough IS NOT DISTINCT FROM n.PUBorough AND o.DOBorough IS NOT DISTINCT FROM n.DOBorough
+"""

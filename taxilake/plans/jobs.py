@@ -30,6 +30,7 @@ from taxilake.operators.trips import (
 )
 from taxilake.plans.monthly import (
     backfill,
+    compare_with_history,
     lake_for,
     merge_history,
     named_months,
@@ -64,7 +65,7 @@ from taxilake.streaming.dedup import start_dedup
 from taxilake.streaming.ingest import start_ingest
 from taxilake.streaming.stage_stream import start_stage_stream
 
-# The reference month of the single-month jobs.
+# The feed-month the single-month jobs load.
 MONTH = ("yellow-trip-data", "2024", "01")
 # Run id and run time of the validation-log jobs.
 RUN_ID, RUN_TIME = "run-0001", "2024-04-02T06:00:00Z"
@@ -303,6 +304,12 @@ def avg_duration_by_dropoff_borough_raw_months(spark: SparkSession, tables: str)
     return reports.avg_duration_by_dropoff_borough(_fresh_stage(spark, tables))
 
 
+def stage_month_compare(spark: SparkSession, tables: str) -> DataFrame:
+    """Freshly built stage rows against the stored history rows a merge would replace."""
+    _start(spark)
+    return compare_with_history(_history(spark, tables), _fresh_stage(spark, tables))
+
+
 def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly trips per feed over history merged with the raw months, with the change."""
     _start(spark)

@@ -273,6 +273,39 @@ def merge_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh.select(*history.columns))
 
 
+def compare_with_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Freshly built stage rows next to the stored rows they would replace.
+
+    Only feed-months present in ``fresh`` are compared, as a merge replaces
+    exactly those. ``change`` is ``new`` (pair only in the fresh rows),
+    ``dropped`` (only in history), ``changed`` (any stored measure differs)
+    or ``same``. Run before :func:`merge_history` to review restatements.
+    """
+    keys = [*PARTITION_KEYS, "PUBorough", "DOBorough"]
+    measures = [c for c in history.columns if c not in keys]
+    rebuilt = broadcast_if_small(fresh.select(*PARTITION_KEYS).distinct())
+    old = history.join(rebuilt, list(PARTITION_KEYS), "left_semi")
+    o = old.select(*[F.col(k).alias(f"o_{k}") for k in keys],
+                   *[F.col(m).alias(f"o_{m}") for m in measures], F.lit(True).alias("o_seen"))
+    n = fresh.select(*[F.col(k).alias(f"n_{k}") for k in keys],
+                     *[F.col(m).alias(f"n_{m}") for m in measures], F.lit(True).alias("n_seen"))
+    cond = reduce(lambda a, b: a & b, [o[f"o_{k}"].eqNullSafe(n[f"n_{k}"]) for k in keys])
+    joined = o.join(n, cond, "full_outer")
+    differs = reduce(lambda a, b: a | b, [~F.col(f"o_{m}").eqNullSafe(F.col(f"n_{m}"))
+                                          for m in measures])
+    change = (F.when(F.col("o_seen").isNull(), F.lit("new"))
+              .when(F.col("n_seen").isNull(), F.lit("dropped"))
+              .when(differs, F.lit("changed")).otherwise(F.lit("same")))
+    return joined.select(
+        *[F.coalesce(F.col(f"n_{k}"), F.col(f"o_{k}")).alias(k) for k in keys],
+        F.col("o_total_trips").alias("history_trips"),
+        F.col("n_total_trips").alias("fresh_trips"),
+        F.col("o_avg_total_amount").alias("history_avg_total_amount"),
+        F.col("n_avg_total_amount").alias("fresh_avg_total_amount"),
+        change.alias("change"),
+    )
+
+
 def seed_stage(history: DataFrame, lake: TripLake) -> None:
     """Write stage history into the lake's stage root, partitioned like every load."""
     write_stage(history, lake.stage)

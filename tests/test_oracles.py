@@ -60,6 +60,7 @@ CASES = [
     (jobs.borough_pair_summary_job, sql.STAGE_ROWS_SQL),
     (jobs.zone_coverage_by_month, sql.ZONE_COVERAGE_BY_MONTH_SQL),
     (jobs.trips_month_over_month, sql.TRIPS_MONTH_OVER_MONTH_MERGED_SQL),
+    (jobs.stage_month_compare, sql.STAGE_MONTH_COMPARE_SQL),
 ]
 
 

@@ -107,3 +107,19 @@ def test_check_results_from_partials_equal_generic_verify(spark, sf001):
     assert fast.exceptAll(generic).count() == 0
     assert generic.exceptAll(fast).count() == 0
     assert fast.count() == 7 * groups.count()
+
+
+def test_compare_with_history_kinds(spark):
+    from taxilake.plans.monthly import compare_with_history
+    from taxilake.schemas import STAGE_SCHEMA
+
+    def row(month, pu, trips, amount):
+        return ("yellow-trip-data", "2024", month, pu, None, trips, 1.0, 1.0, 1.0, amount) + (None,) * 5
+
+    history = spark.createDataFrame([row("01", "Queens", 5, 10.0), row("01", "Bronx", 2, 9.0),
+                                     row("01", None, 1, 8.0), row("02", "Queens", 7, 7.0)], STAGE_SCHEMA)
+    fresh = spark.createDataFrame([row("01", "Queens", 6, 10.0), row("01", None, 1, 8.0),
+                                   row("01", "EWR", 3, 5.0)], STAGE_SCHEMA)
+    got = {(r.month, r.PUBorough): r.change for r in compare_with_history(history, fresh).collect()}
+    assert got == {("01", "Queens"): "changed", ("01", "Bronx"): "dropped",
+                   ("01", None): "same", ("01", "EWR"): "new"}
