@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,7 +24,7 @@ from taxilake.operators.quality import verification_status
 from taxilake.operators.summary import finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.functions.keys import key_month, key_year
-from taxilake.operators.trips import enrich
+from taxilake.operators.trips import enrich, located_rule, period_rule
 from taxilake.schemas import CONFORMED_COLUMNS, CONFORMED_SCHEMA, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
 from taxilake.sources.feeds import (
@@ -36,6 +36,7 @@ from taxilake.sources.feeds import (
 )
 from taxilake.sources.stage import (
     FeedMonth,
+    observed,
     read_stage,
     register_stage,
     replace_partitions,
@@ -225,6 +226,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     """Run the monthly load for ``months`` (every feed-month in the raw keys when None).
 
     The validation status is returned, never used to block the stage write.
+    The run's step counts (raw, in-period, kept, enriched and vendor rows,
+    stage rows, lookup rows) come from the passes the load makes anyway: an
+    observation on the raw rows and the small partial aggregate.
     """
     if months is None:
         months = named_months(spark, lake)
@@ -233,7 +237,16 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     for name, _, _ in months:
         feed_named(name)
     shared_folder(spark)
-    enriched = enrich(conformed, zone_lookup(spark, lake))
+    steps = Observation("load_steps")
+    in_period = F.coalesce(period_rule(), F.lit(False))
+    watched = conformed.observe(
+        steps,
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(in_period).alias("period_rows"),
+        F.count_if(in_period & located_rule()).alias("kept_rows"),
+    )
+    lookup = zone_lookup(spark, lake)
+    enriched = enrich(watched, lookup)
     # One pass over the trips yields the stage sums and the check counts per
     # borough pair; the result is small and is written to the shared folder
     # once, so the checks, the stage write and the run counts reuse it.
@@ -245,8 +258,11 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     if lake.table:
         register_stage(spark, lake.table, lake.stage)
     totals = partials.agg(F.sum("_rows").alias("enriched_rows"),
-                          F.sum("total_trips").alias("vendor_rows")).first()
-    counts = {k: v or 0 for k, v in totals.asDict().items()}
+                          F.sum("total_trips").alias("vendor_rows"),
+                          F.count(F.lit(1)).alias("stage_rows")).first()
+    counts = {"raw_rows": 0, "period_rows": 0, "kept_rows": 0, **observed(steps)}
+    counts.update({k: v or 0 for k, v in totals.asDict().items()})
+    counts["zone_rows"] = lookup.count()
     return MonthlyRun(months, written, status, counts)
 
 

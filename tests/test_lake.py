@@ -178,3 +178,15 @@ def test_months_with_different_column_types_load_together(spark, sf001, tmp_path
     backfill(spark, tables, "r", "2024-04-02T06:00:00Z")
     assert _sorted(read_stage(spark, files.stage).collect()) == _sorted(
         read_stage(spark, tables.stage).collect())
+
+
+def test_run_reports_step_counts(spark, lake):
+    from taxilake.operators.diagnostics import step_row_counts
+    from taxilake.plans.monthly import raw_trips, zone_lookup
+    run = run_month(spark, lake, "yellow-trip-data", "2024", "01", "r", "2024-04-02T06:00:00Z")
+    months = [("yellow-trip-data", "2024", "01")]
+    want = step_row_counts(raw_trips(spark, lake, months), zone_lookup(spark, lake), 265).first()
+    c = run.counts
+    assert (c["raw_rows"], c["period_rows"], c["kept_rows"], c["enriched_rows"], c["vendor_rows"],
+            c["stage_rows"]) == (want.raw_rows, want.period_rows, want.kept_rows, want.joined_rows,
+                                 want.vendor_rows, want.stage_rows)
