@@ -245,7 +245,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
         F.count_if(in_period).alias("period_rows"),
         F.count_if(in_period & located_rule()).alias("kept_rows"),
     )
-    lookup = zone_lookup(spark, lake)
+    # The lookup is tiny; materialising it once lets the size check, both
+    # joins and every later pass reuse it instead of re-reading the file.
+    lookup = zone_lookup(spark, lake).checkpoint()
     enriched = enrich(watched, lookup)
     # One pass over the trips yields the stage sums and the check counts per
     # borough pair; the result is small and is written to the shared folder
@@ -262,7 +264,7 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
                           F.count(F.lit(1)).alias("stage_rows")).first()
     counts = {"raw_rows": 0, "period_rows": 0, "kept_rows": 0, **observed(steps)}
     counts.update({k: v or 0 for k, v in totals.asDict().items()})
-    counts["zone_rows"] = lookup.count()
+    counts["zone_rows"] = read_zone_text(spark, lake.zones).count()
     return MonthlyRun(months, written, status, counts)
 
 
