@@ -230,20 +230,23 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     stage rows, lookup rows) come from the passes the load makes anyway: an
     observation on the raw rows and the small partial aggregate.
     """
-    if months is None:
+    discover = months is None and lake.layout == "tables"
+    if months is None and not discover:
         months = named_months(spark, lake)
-    conformed = raw_trips(spark, lake, months)
-    months = sorted({(t, y, m) for t, y, m in months})
-    for name, _, _ in months:
+    for name, _, _ in months or []:
         feed_named(name)
+    conformed = raw_trips(spark, lake, months)
     shared_folder(spark)
     steps = Observation("load_steps")
     in_period = F.coalesce(period_rule(), F.lit(False))
+    named = F.when(F.col("year").isNotNull(), F.struct(*PARTITION_KEYS))
     watched = conformed.observe(
         steps,
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(in_period).alias("period_rows"),
         F.count_if(in_period & located_rule()).alias("kept_rows"),
+        # The feed-months named by raw keys: one entry per month, so small.
+        F.collect_set(named).alias("months"),
     )
     # The lookup is tiny; materialising it once lets the size check, both
     # joins and every later pass reuse it instead of re-reading the file.
@@ -253,6 +256,10 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     # borough pair; the result is small and is written to the shared folder
     # once, so the checks, the stage write and the run counts reuse it.
     partials = trip_partials(enriched).checkpoint()
+    step_counts = observed(steps)
+    if discover:
+        months = [tuple(m) for m in step_counts.get("months") or []]
+    months = sorted({(t, y, m) for t, y, m in months})
     results = trip_validation(spark, enriched, months, partials)
     recorded = validate_and_record(spark, results, months, lake, run_id, run_time)
     status = [tuple(r) for r in verification_status(recorded).collect()]
@@ -262,7 +269,8 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     totals = partials.agg(F.sum("_rows").alias("enriched_rows"),
                           F.sum("total_trips").alias("vendor_rows"),
                           F.count(F.lit(1)).alias("stage_rows")).first()
-    counts = {"raw_rows": 0, "period_rows": 0, "kept_rows": 0, **observed(steps)}
+    counts = {"raw_rows": 0, "period_rows": 0, "kept_rows": 0,
+              **{k: v for k, v in step_counts.items() if k != "months"}}
     counts.update({k: v or 0 for k, v in totals.asDict().items()})
     counts["zone_rows"] = read_zone_text(spark, lake.zones).count()
     return MonthlyRun(months, written, status, counts)
