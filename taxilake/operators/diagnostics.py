@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from taxilake.functions.keys import key_file_name, key_month, key_segment, key_year
 from taxilake.operators.joins import broadcast_if_small
 from taxilake.operators.trips import located_rule, period_rule
-from taxilake.schemas import PARTITION_KEYS
+from taxilake.schemas import PARTITION_KEYS, TRIP_KEY
 
-TRIP_KEY: tuple[str, ...] = ("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
 
 
 def raw_file_partitions(object_keys: DataFrame) -> DataFrame:

@@ -23,9 +23,7 @@ from taxilake.operators.quality import (
     trip_checks,
 )
 from taxilake.operators.summary import GROUP_KEYS, stage_aggregates
-from taxilake.schemas import PARTITION_KEYS
-
-TRIP_KEY = ("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
+from taxilake.schemas import PARTITION_KEYS, TRIP_KEY
 
 
 def trip_partials(enriched: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ from taxilake.schemas import (
     GREEN,
     PARTITION_KEYS,
     STAGE_COLUMNS,
+    TRIP_KEY,
     YELLOW,
 )
 from taxilake.session import apply_job_settings, new_run_folder
@@ -351,7 +352,7 @@ def check_complete(spark: SparkSession, tables: str) -> DataFrame:
 def check_uniqueness(spark: SparkSession, tables: str) -> DataFrame:
     """Uniqueness of the trip key per feed-month of the raw trips."""
     _start(spark)
-    return _per_month(_conformed(spark, tables), quality.uniqueness(diagnostics.TRIP_KEY))
+    return _per_month(_conformed(spark, tables), quality.uniqueness(TRIP_KEY))
 
 
 def check_contained_in(spark: SparkSession, tables: str) -> DataFrame:

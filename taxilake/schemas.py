@@ -174,6 +174,9 @@ CONFORMED_COLUMNS: tuple[str, ...] = tuple(CONFORMED_SCHEMA.fieldNames())
 
 ENRICHED_COLUMNS: tuple[str, ...] = CONFORMED_COLUMNS + ("trip_duration", "PUBorough", "DOBorough")
 
+# The columns that identify a trip for the duplicates check.
+TRIP_KEY: tuple[str, ...] = ("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
+
 # Stage rows without their partition keys, in stored order.
 STAGE_VALUE_SCHEMA = _struct(
     ("PUBorough", StringType()),
