@@ -1,5 +1,6 @@
 """Streaming jobs: restart from a checkpoint, replays, and equality with the batch result."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -90,10 +91,20 @@ def test_stage_stream_restart_equals_batch(spark, sf001):
 
     # The oldest file arrives last, so a late month updates rows already written.
     order = keys[1:] + keys[:1]
-    for i, key in enumerate(order):
+    for i, key in enumerate(order[:-1]):
         yellow.where(F.col("object_key") == key).coalesce(1).write.parquet(f"{work}/in/f={i}")
-        if i in (0, len(order) - 1):
-            run()
+    run()
+    stage_files = {}
+    for folder, _, names in os.walk(f"{work}/stage"):
+        for name in names:
+            stage_files[os.path.join(folder, name)] = os.stat(os.path.join(folder, name)).st_mtime_ns
+    late = order[-1]
+    yellow.where(F.col("object_key") == late).coalesce(1).write.parquet(f"{work}/in/f=last")
+    run()
+    # Rows of the late file change few months; partitions of the others keep their files.
+    kept = [p for p, t in stage_files.items()
+            if os.path.exists(p) and os.stat(p).st_mtime_ns == t]
+    assert kept
     got = read_stage(spark, f"{work}/stage")
     want = borough_pair_summary(enrich(conform(yellow, YELLOW), lookup))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
