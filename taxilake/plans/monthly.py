@@ -30,6 +30,7 @@ from taxilake.session import shared_folder
 from taxilake.sources.feeds import (
     conform,
     feed_paths,
+    raw_file_keys,
     read_feed,
     read_raw_files,
     read_raw_month,
@@ -171,12 +172,18 @@ def _raw_months_from_files(spark: SparkSession, lake: TripLake,
 def named_months(spark: SparkSession, lake: TripLake) -> list[FeedMonth]:
     """Every feed-month named by a raw file key.
 
-    Keys are made distinct first (one partial row per key and task), and
-    only the distinct keys are parsed; the list holds one entry per feed and
+    On the file layout the keys come from a file listing; for keyed tables
+    they are made distinct first (one partial row per key and task). Only
+    distinct keys are parsed, and the list holds one entry per feed and
     month, so it is small however many trips there are.
     """
+    def keys_of(feed: Feed) -> DataFrame:
+        if lake.layout == "files":
+            return raw_file_keys(spark, lake.feeds[feed], feed)
+        return read_raw(spark, lake, feed).select("object_key")
+
     frames = [
-        read_raw(spark, lake, feed).select("object_key").distinct()
+        keys_of(feed).distinct()
         .select(F.lit(feed.name).alias("trip_type"),
                 key_year(F.col("object_key")).alias("year"),
                 key_month(F.col("object_key")).alias("month"))

@@ -113,11 +113,26 @@ def read_raw_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
         StructField(f.name, LongType() if isinstance(f.dataType, IntegerType) else f.dataType, True)
         for f in feed.schema.fields if f.name != "object_key"
     ])
-    key = F.concat(F.lit(f"raw/{feed.name}/"),
-                   F.substring_index(F.col("_metadata.file_path"), f"/raw/{feed.name}/", -1))
+    key = _key_from_path(F.col("_metadata.file_path"), feed)
     return reader.schema(declared).parquet(base).select("*", key.alias("object_key"))
 
 
+def _key_from_path(path: Column, feed: Feed) -> Column:
+    return F.concat(F.lit(f"raw/{feed.name}/"), F.substring_index(path, f"/raw/{feed.name}/", -1))
+
+
+def raw_file_keys(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """One ``object_key`` row per raw Parquet file of a feed, from a file listing.
+
+    Only paths are selected from the ``binaryFile`` source, so no file
+    content is read: the cost grows with the number of files, not of trips.
+    """
+    base = f"{root.rstrip('/')}/raw/{feed.name}"
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").load(base))
+    return listing.select(_key_from_path(F.col("path"), feed).alias("object_key"))
+
+
 def read_raw_month(spark: SparkSession, root: str, feed: Feed, year: str,
                    month: str) -> DataFrame | None:
     """One feed-month's raw files, read with the schema of their own footers.
@@ -137,9 +152,7 @@ def read_raw_month(spark: SparkSession, root: str, feed: Feed, year: str,
             return None
         raise
     check_feed_schema(raw.schema, feed, path, keyed=False)
-    key = F.concat(F.lit(f"raw/{feed.name}/"),
-                   F.substring_index(F.col("_metadata.file_path"), f"/raw/{feed.name}/", -1))
-    return raw.select("*", key.alias("object_key"))
+    return raw.select("*", _key_from_path(F.col("_metadata.file_path"), feed).alias("object_key"))
 
 
 def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
