@@ -8,6 +8,7 @@ no watermark, so late and out-of-order notices are never dropped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +35,25 @@ def start_dedup(notices: DataFrame, target: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Maintain the upload table at ``target`` (Parquet) from a notice stream.
 
-    Each batch emits the full, current upload table (complete mode), which
-    overwrites ``target``; a replayed batch writes the same table again, so
-    nothing is double counted. Restart with the same ``checkpoint``.
+    Each batch emits the full, current upload table (complete mode); it
+    overwrites ``target`` only when ``target`` does not already hold exactly
+    these rows. A replayed batch writes the same table again, so nothing is
+    double counted, and a half-written target is repaired by the replay.
+    Restart with the same ``checkpoint``.
     """
+    spark = notices.sparkSession
+
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        current = batch.checkpoint()
+        try:
+            stored = spark.read.parquet(target)
+            same = current.exceptAll(stored).isEmpty() and stored.exceptAll(current).isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            same = False
+        if not same:
+            current.write.mode("overwrite").parquet(target)
 
     writer = (uploads(notices).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
