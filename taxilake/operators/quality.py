@@ -163,20 +163,19 @@ def constraint_metrics(df: DataFrame, constraints: Sequence[Constraint], by: Seq
     keys = list(by) or [_ALL]
     src = df if by else df.withColumn(_ALL, F.lit(0))
     simple = [(i, c.row_metric()) for i, c in enumerate(constraints) if c.kind != "uniqueness"]
-    if simple:
-        wide = src.groupBy(*keys).agg(*[m.alias(f"m{i}") for i, m in simple])
-    else:
-        wide = src.select(*keys).distinct()
+    wide = src.groupBy(*keys).agg(*[m.alias(f"m{i}") for i, m in simple]) if simple else None
     for i, c in enumerate(constraints):
         if c.kind != "uniqueness":
             continue
-        all_null = reduce(lambda a, b: a & b, [F.col(k).isNull() for k in c.columns])
-        counts = (src.where(~all_null).groupBy(*keys, *c.columns)
-                  .agg(F.count(F.lit(1)).alias("_n")))
+        # Every group appears in the key counts, so no separate pass lists the
+        # groups; keys whose columns are all null are left out of the share.
+        counts = src.groupBy(*keys, *c.columns).agg(F.count(F.lit(1)).alias("_n"))
+        has_key = ~reduce(lambda a, b: a & b, [F.col(k).isNull() for k in c.columns])
         share = counts.groupBy(*keys).agg(
-            F.try_divide(F.count_if(F.col("_n") == 1), F.sum("_n")).cast("double").alias(f"m{i}")
+            F.try_divide(F.count_if((F.col("_n") == 1) & has_key),
+                         F.sum(F.when(has_key, F.col("_n")))).cast("double").alias(f"m{i}")
         )
-        wide = _join_on(wide, share, keys, "left")
+        wide = share if wide is None else _join_on(wide, share, keys, "left")
     if groups is not None:
         base = groups.select(*keys) if by else groups.withColumn(_ALL, F.lit(0)).select(_ALL)
         wide = _join_on(base, wide, keys, "left")
