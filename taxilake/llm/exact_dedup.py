@@ -66,7 +66,10 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _named(blocks: DataFrame) -> DataFrame:
     """``blocks`` (row, at, value, doc_id, sha) with ``name`` in place of ``value``."""
-    ordered = blocks.repartitionByRange("value", "row", "at").sortWithinPartitions("value", "row", "at")
+    # The order goes by a start and a hash of the block before the block itself, so
+    # that the keys Spark samples to find the ranges are short.
+    keys = [F.substring("value", 1, 16), F.xxhash64("value")]
+    ordered = blocks.repartitionByRange(*keys, "row", "at").sortWithinPartitions(*keys, "value", "row", "at")
     runs = stored(ordered.mapInArrow(_name_runs, _NAMED), "block-names")
     edges = runs.where("edge is not null")
     firsts = edges.where("not edge_last").select("part", "edge", F.col("name").alias("first_name"))
