@@ -25,6 +25,7 @@ from taxilake.llm.shared import stored
 LEAST_CHARS = 20
 CHARS_PER_EDIT = 20
 MOST_EDITS = 2
+LINE_SLOTS = 1 << 20
 
 
 def allowed_edits(chars: int, most: int = MOST_EDITS) -> int:
@@ -174,7 +175,11 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
     pairs = stored(filed.repartition("segment").sortWithinPartitions("segment").mapInArrow(
         lambda batches: _meet(batches, most_edits), "a long, b long").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    known = stored(lines.select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
+    # Slots of the wanted keys, at most LINE_SLOTS rows, keep most other lines out of the shuffle.
+    slot = F.pmod("line_key", F.lit(LINE_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    near_lines = lines.select("line_key", "line").withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    known = stored(near_lines.join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
     one, other = (known.select(F.col("line_key").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
