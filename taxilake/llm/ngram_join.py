@@ -21,6 +21,7 @@ Texts with equal sets are one text for all of this.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,6 +39,7 @@ SIMILARITY_PERCENT = 90
 SAMPLE_DOCS = 2000
 SKETCH_WORDS = 4
 GROUP_TEXTS = 4000
+SIZE_BAND_STEPS = 4
 SMALL_REGION = 48
 
 
@@ -234,11 +236,19 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     candidates = regions.repartition("pivot").sortWithinPartitions("pivot", "n", "text_id").mapInArrow(compare, "a long, b long")
     groups = stored(connected_components(candidates), "near-groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks"))
-    # A very large group is cut into blocks, and each pair of blocks is a task.
+    # Linked texts are close in size, so a group is cut into bands of size; a text
+    # also goes to the next band where it may have links there.
+    step = SIZE_BAND_STEPS * math.log(100 / percent)
+    band = F.floor(F.log("n_shingles") / step)
+    sized = groups.join(texts.select(F.col("text_id").alias("node"), "n_shingles"), "node").withColumn(
+        "band", F.explode(F.array_distinct(F.array(band, F.floor((F.log("n_shingles") + math.log(100 / percent) + 1e-9) / step)))))
+    sized = stored(sized, "near-bands")
+    sizes = stored(sized.groupBy("component", "band").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks")).where("blocks > 1"), "near-blocks")
+    # A very large band is cut into blocks, and each pair of blocks is a task.
+    sized = sized.join(sizes, ["component", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    members = groups.join(sizes, "component").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), "component", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
+    members = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.col("node").alias("doc_id"), "component", "band", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(stored(members, "near-members"), "doc_id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +261,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
         for batch in batches:
             for row in batch.to_pylist():
-                own = row["component"], row["left"], row["right"]
+                own = row["component"], row["band"], row["left"], row["right"]
                 if own != key and ids:
                     yield links()
                     ids, sets = [], []
@@ -263,7 +273,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         if ids:
             yield links()
 
-    task = ["component", "left", "right"]
+    task = ["component", "band", "left", "right"]
     links = whole.repartition(*task).sortWithinPartitions(*task, "doc_id").mapInArrow(verify, "a long, b long")
     found = stored(connected_components(links), "near-components").withColumnRenamed("node", "text_id")
     named = stored(texts.select(*same, "text_id").join(found, "text_id", "left").select(
