@@ -40,6 +40,7 @@ SAMPLE_DOCS = 2000
 SKETCH_WORDS = 4
 GROUP_TEXTS = 4000
 SIZE_BAND_STEPS = 4
+ID_SLOTS = 1 << 20
 SMALL_REGION = 48
 
 
@@ -249,7 +250,12 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         F.col("node").alias("doc_id"), "component", "band", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(stored(members, "near-members"), "doc_id")
+    members = stored(members, "near-members")
+    # Slots of the ids asked for, at most ID_SLOTS rows, keep other texts out of the shuffle.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    slots = F.broadcast(members.select(slot.alias("slot")).distinct())
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot).join(
+        slots, "slot", "left_semi").drop("slot").join(members, "doc_id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
