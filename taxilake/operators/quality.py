@@ -77,9 +77,9 @@ class Constraint:
         raise ValueError(f"unknown constraint kind {self.kind!r}")
 
 
-def size(assertion: Assertion, requirement: str) -> Constraint:
+def size(assertion: Assertion, requirement: str, label: str = "Size") -> Constraint:
     """Row count, as a double, must satisfy ``assertion``."""
-    return Constraint("size", (), "Size", assertion, requirement)
+    return Constraint("size", (), label, assertion, requirement)
 
 
 def has_min(column: str, assertion: Assertion, requirement: str) -> Constraint:
@@ -142,10 +142,6 @@ def trip_checks(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetim
 _ALL = "_all"
 
 
-def _eq_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
@@ -179,6 +175,11 @@ def constraint_metrics(df: DataFrame, constraints: Sequence[Constraint], by: Seq
     if groups is not None:
         base = groups.select(*keys) if by else groups.withColumn(_ALL, F.lit(0)).select(_ALL)
         wide = _join_on(base, wide, keys, "left")
+    elif not by:
+        # A table without rows still has one row of metrics: size 0, the others null.
+        wide = _join_on(df.sparkSession.range(1).select(F.lit(0).alias(_ALL)), wide, keys, "left")
+        wide = wide.withColumns({f"m{i}": F.coalesce(f"m{i}", F.lit(0.0))
+                                 for i, c in enumerate(constraints) if c.kind == "size"})
     return wide
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxilake.operators import diagnostics, profiling, quality, reports
-from taxilake.operators.partitioning import spread_thin_input
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
     enrich,
@@ -392,7 +391,7 @@ def verify_zone_lookup(spark: SparkSession, tables: str) -> DataFrame:
     zones = read_zone_text(spark, _t(tables, "taxi_zones"))
     checks = [
         quality.Check("Lookup Keys", quality.ERROR, (
-            quality.size(lambda m: m >= 3, "at least 3"),
+            quality.size(lambda m: m >= 3, "at least 3", "Size (rows >= 3)"),
             quality.completeness("LocationID"),
             quality.uniqueness(["LocationID"]),
         )),
@@ -495,14 +494,14 @@ DESCRIBED_COLUMNS = (
 def describe_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Summary statistics with exact quartiles of the yellow numeric and time columns."""
     _start(spark)
-    yellow = spread_thin_input(spark.read.parquet(_t(tables, YELLOW.table)))
+    yellow = spark.read.parquet(_t(tables, YELLOW.table))
     return profiling.describe_columns(yellow, DESCRIBED_COLUMNS)
 
 
 def describe_columns_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The same summary with sketch quartiles, in one pass."""
     _start(spark)
-    yellow = spread_thin_input(spark.read.parquet(_t(tables, YELLOW.table)))
+    yellow = spark.read.parquet(_t(tables, YELLOW.table))
     return profiling.describe_columns_approx(yellow, DESCRIBED_COLUMNS)
 
 
@@ -589,8 +588,8 @@ def _table_name(prefix: str) -> str:
 # --- streaming -----------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, tables: str, name: str, schema: StructType) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables))
+    # The pattern matches a single file as well as a folder of part files.
+    return spark.readStream.schema(schema).parquet(f"{tables}/{name}.parquet*")
 
 
 def arrival_triggered_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -241,7 +241,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     if months is None and not discover:
         months = named_months(spark, lake)
     for name, _, _ in months or []:
-        feed_named(name)
+        # Without its raw files a feed would seem to have no trips, and its stage would be emptied.
+        if feed_named(name) not in lake.feeds:
+            raise ValueError(f"the lake holds no raw files of {name}")
     conformed = raw_trips(spark, lake, months)
     shared_folder(spark)
     steps = Observation("load_steps")

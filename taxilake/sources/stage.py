@@ -100,7 +100,7 @@ def register_stage(spark: SparkSession, table: str, root: str) -> None:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGE_SCHEMA.fields)
     if spark.catalog.tableExists(table):
         location = table_location(spark, table)
-        if location.rstrip("/").removeprefix("file:") != root.rstrip("/").removeprefix("file:"):
+        if _qualified(spark, location) != _qualified(spark, root):
             raise ValueError(f"table {table} already points at {location}, not {root}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
@@ -110,6 +110,13 @@ def register_stage(spark: SparkSession, table: str, root: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that different spellings of one place are equal."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(place).toString().rstrip("/")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The storage location the catalog records for ``table``."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()

@@ -23,7 +23,8 @@ def ingest_batch(spark: SparkSession, lake: TripLake, notices: DataFrame, batch_
                  run_id: str, run_time: str, skipped_path: str) -> None:
     """Handle one micro-batch of notices (also usable on a batch DataFrame)."""
     parsed = parse_arrival_keys(notices)
-    skipped(parsed).write.mode("append").parquet(skipped_path)
+    # One folder per batch, so that a replayed batch replaces what it wrote before.
+    skipped(parsed).write.mode("overwrite").parquet(f"{skipped_path}/batch={batch_id}")
     months = [tuple(r) for r in runnable(parsed).select(*PARTITION_KEYS).distinct().collect()]
     if months:
         load_months(spark, lake, months, f"{run_id}-{batch_id}", run_time)

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from taxilake.plans.monthly import TripLake, backfill, run_month
+from taxilake.plans.monthly import TripLake, backfill, lake_for, run_month
 from taxilake.schemas import FEEDS, YELLOW
 from taxilake.sources.stage import read_stage
 from taxilake.sources.validation_io import read_validation_log
@@ -190,3 +190,12 @@ def test_run_reports_step_counts(spark, lake):
     assert (c["raw_rows"], c["period_rows"], c["kept_rows"], c["enriched_rows"], c["vendor_rows"],
             c["stage_rows"]) == (want.raw_rows, want.period_rows, want.kept_rows, want.joined_rows,
                                  want.vendor_rows, want.stage_rows)
+
+
+def test_stage_registers_twice_under_another_spelling(spark, sf001):
+    root = tempfile.mkdtemp(prefix="taxilake-register-")
+    lake = lake_for(sf001, f"file://{root}", "stage_by_uri")
+    for run in ("one", "two"):
+        run_month(spark, lake, "green-trip-data", "2024", "01", run, "2024-02-01T00:00:00Z")
+    assert spark.table("stage_by_uri").count()
+    spark.sql("DROP TABLE stage_by_uri")

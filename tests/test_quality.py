@@ -1,48 +1,45 @@
-"""Constraint semantics on a three-row demo table and on edge cases."""
+"""Constraint semantics on a small made-up table of parking meters and on edge cases."""
 
 from pyspark.sql import functions as F
 
 from taxilake.operators import quality as q
 
 
-def _demo(spark):
-    return spark.createDataFrame([("foo", 1, 5), ("bar", 2, 6), ("baz", 3, None)],
-                                 "a string, b bigint, c bigint")
-
-
-def _constraints():
-    return (
-        q.size(lambda m: m >= 3, "at least 3"),
-        q.has_min("b", lambda m: m == 0, "equal to 0"),
-        q.completeness("c"),
-        q.unique("a"),
-        q.contained_in("a", ["foo", "bar", "baz"]),
-        q.non_negative("b"),
-    )
-
-
-def test_demo_checks(spark):
-    checks = [q.Check("Review Check", q.ERROR, _constraints()),
-              q.Check("Review Check 2", q.WARNING, _constraints())]
-    rows = q.verify(_demo(spark), checks).collect()
-    assert len(rows) == 12
-    first = [(r.constraint, r.metric, r.constraint_status) for r in rows[:6]]
-    assert first == [
-        ("Size", 3.0, "Success"),
-        ("Minimum(b)", 1.0, "Failure"),
-        ("Completeness(c)", 2 / 3, "Failure"),
-        ("Uniqueness(a)", 1.0, "Success"),
-        ("ContainedIn(a)", 1.0, "Success"),
-        ("NonNegative(b)", 1.0, "Success"),
+def _meters(spark):
+    return spark.createDataFrame(
+        [(7, "north", 2.5), (8, "north", None), (9, "pier", -1.0), (9, "pier", 4.0)],
+        "meter int, area string, paid double")
+
+
+AREAS = q.Check("areas", q.WARNING, (q.contained_in("area", ["north", "pier"]), q.completeness("area")))
+METERS = q.Check("meters", q.ERROR, (
+    q.completeness("paid"), q.uniqueness(["meter"]), q.non_negative("paid"),
+    q.has_min("meter", lambda m: m >= 7, "at least 7"), q.size(lambda m: m > 4, "over 4", "Rows")))
+
+
+def test_checks_report_each_constraint(spark):
+    rows = q.verify(_meters(spark), [AREAS, METERS]).collect()
+    assert [(r.constraint, r.metric, r.constraint_status) for r in rows] == [
+        ("ContainedIn(area)", 1.0, "Success"),
+        ("Completeness(area)", 1.0, "Success"),
+        ("Completeness(paid)", 0.75, "Failure"),
+        ("Uniqueness(meter)", 0.5, "Failure"),
+        ("NonNegative(paid)", 0.75, "Failure"),
+        ("Minimum(meter)", 7.0, "Success"),
+        ("Rows", 4.0, "Failure"),
     ]
-    assert {(r.check, r.check_status) for r in rows} == {("Review Check", "Error"),
-                                                         ("Review Check 2", "Warning")}
-    assert all(r.constraint_message is None for r in rows if r.constraint_status == "Success")
-    assert all(r.constraint_message for r in rows if r.constraint_status == "Failure")
-    worst = q.verification_status(q.verify(_demo(spark), checks).withColumn("k", F.lit(1)), ["k"])
+    assert {(r.check, r.check_status) for r in rows} == {("areas", "Success"), ("meters", "Error")}
+    assert all((r.constraint_message is None) == (r.constraint_status == "Success") for r in rows)
+    worst = q.verification_status(q.verify(_meters(spark), [AREAS, METERS]).withColumn("k", F.lit(1)), ["k"])
     assert worst.first().status == "Error"
 
 
+def test_empty_table_fails_every_constraint(spark):
+    rows = q.verify(_meters(spark).limit(0), [AREAS, METERS]).collect()
+    assert len(rows) == 7 and {r.constraint_status for r in rows} == {"Failure"}
+    assert [r.metric for r in rows] == [None] * 6 + [0.0]
+
+
 def test_uniqueness_counts_rows_seen_once(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), (None, None)], "x string, y int")
     row = q.constraint_rows(df, [q.uniqueness(["x"]), q.uniqueness(["x", "y"])]).collect()

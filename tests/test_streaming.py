@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from taxilake.plans import jobs
 from taxilake.plans.monthly import lake_for
 from taxilake.sources.arrivals import read_arrivals_stream
 from taxilake.sources.stage import read_stage
@@ -108,3 +109,15 @@ def test_stage_stream_restart_equals_batch(spark, sf001):
     got = read_stage(spark, f"{work}/stage")
     want = borough_pair_summary(enrich(conform(yellow, YELLOW), lookup))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streaming_jobs_read_tables_of_several_files(spark, sf001):
+    tables = tempfile.mkdtemp(prefix="taxilake-folders-")
+    for name in os.listdir(sf001):
+        os.symlink(f"{sf001}/{name}", f"{tables}/{name}")
+    for name in ("trip_arrivals", "yellow_trips"):
+        os.unlink(f"{tables}/{name}.parquet")
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for job in (jobs.arrivals_dedup_stream, jobs.stage_stream_aggregate):
+        one, several = (sorted(map(str, job(spark, folder).drop("first_seen").collect())) for folder in (sf001, tables))
+        assert one and one == several
