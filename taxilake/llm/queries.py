@@ -54,7 +54,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = _table(spark, tables, "documents")
     labels = _table(spark, tables, "labels").where(in_training_fold(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select("doc_id", (~in_training_fold(F.col("doc_id"))).alias("held_out"), "score", "predicted", "passages")
 
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.shared import balanced_sample
+from taxilake.llm.shared import balanced_sample, stored
 
 DOCS_PER_LABEL = 4000
 TOXIC_SCORE = 0.7
@@ -174,16 +174,20 @@ def _fit_probability(model: ToxicityModel, rows: list[tuple[int, float]]) -> Tox
     return model._replace(slope=slope, offset=float(fit[1]) - slope * float(middle))
 
 
-def train_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1), at most about ``docs_per_label`` rows of each label.
+def train_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LABEL) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    Weights come from three quarters of the sample, the fit to probabilities from
-    the rest. Rows with a null text or label are left out.
+    At most about ``docs_per_label`` documents of each label are used. They are
+    drawn from the labels alone, so only this bounded list is sent to the texts,
+    which stay where they are. Weights come from three quarters of the sample, the
+    fit to probabilities from the rest. Null texts and labels are left out.
     """
-    sample = balanced_sample(labelled.where("text is not null and toxic in (0, 1)"), "toxic", "doc_id", docs_per_label)
+    marked = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    drawn = balanced_sample(marked, "toxic", "doc_id", docs_per_label)
+    sample = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
     sample = sample.withColumn("fit", F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(4)) == 0)
     model = _fit_weights(sample.where("not fit"))
-    shipped = labelled.sparkSession.sparkContext.broadcast(model)
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict[str, float] = {}

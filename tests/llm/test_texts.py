@@ -169,5 +169,5 @@ def test_toxic_segments(spark):
             words.insert(draw.randrange(len(words)), bad)
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, toxic int")
-    found = {r.doc_id: r.predicted for r in score_toxicity(docs, train_toxicity(docs.where("doc_id < 300"))).collect()}
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, train_toxicity(docs, docs.where("doc_id < 300"))).collect()}
     assert found == {i: toxic or 0 for i, _, toxic in [*rows, (900, None, None), (901, "", None)]}
