@@ -11,12 +11,14 @@ a fresh folder under ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxilake.operators import diagnostics, profiling, quality, reports
+from taxilake.functions.keys import decode_object_key
+from taxilake.operators import demand, diagnostics, monitoring, profiling, quality, reports, revenue
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
     enrich,
@@ -67,6 +69,8 @@ from taxilake.streaming.stage_stream import start_stage_stream
 
 # The feed-month the single-month jobs load.
 MONTH = ("yellow-trip-data", "2024", "01")
+# The yellow feed's raw tables, one for each layout of its files.
+YELLOW_TABLES = (YELLOW.table, "yellow_trips_alt")
 # Run id and run time of the validation-log jobs.
 RUN_ID, RUN_TIME = "run-0001", "2024-04-02T06:00:00Z"
 
@@ -316,6 +320,66 @@ def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
     return reports.trips_month_over_month(_merged_stage(spark, tables))
 
 
+# --- demand and revenue --------------------------------------------------------
+
+def busiest_zone_routes(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten busiest zone-to-zone routes of each feed and pickup borough."""
+    _start(spark)
+    return demand.busiest_routes(_enriched(spark, tables), typed_zones(read_zone_text(spark, _t(tables, "taxi_zones"))))
+
+
+def hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips per feed, pickup borough and hour, next to the same hour a week earlier."""
+    _start(spark)
+    return demand.hourly_demand(_enriched(spark, tables))
+
+
+def peak_trips_under_way(spark: SparkSession, tables: str) -> DataFrame:
+    """The most trips under way at once per feed, pickup borough and day."""
+    _start(spark)
+    return demand.peak_under_way(_enriched(spark, tables))
+
+
+def typical_route_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Trimmed mean distance and duration per feed and borough pair."""
+    _start(spark)
+    return demand.typical_measures(_enriched(spark, tables))
+
+
+def high_volume_revenue_by_route(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue, driver pay and wait per trip of the high-volume feed."""
+    _start(spark)
+    return revenue.high_volume_revenue(read_feed(spark, _t(tables, FHVHV.table), FHVHV), _lookup(spark, tables))
+
+
+def refunds_netted(spark: SparkSession, tables: str) -> DataFrame:
+    """Yellow trips and revenue net of refunds; refunds without a charge are written as a table."""
+    _start(spark)
+    columns = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
+    files = [spark.read.parquet(_t(tables, name)).select(*columns) for name in YELLOW_TABLES]
+    matched = revenue.match_refunds(files[0].unionByName(files[1]))
+    revenue.open_refunds(matched).write.parquet(f"{new_run_folder(spark, 'refunds')}/open-refunds")
+    return revenue.net_of_refunds(matched)
+
+
+# --- monitoring ----------------------------------------------------------------
+
+def checks_from_previous_month(spark: SparkSession, tables: str) -> DataFrame:
+    """What held for each feed's previous month, tested on the month after it."""
+    _start(spark)
+    return monitoring.checks_from_previous_month(_conformed(spark, tables))
+
+
+def lake_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Announced files, raw files and stage history side by side, month by month."""
+    _start(spark)
+    notices = arrival_src.read_arrivals(spark, _t(tables, "trip_arrivals")).select(
+        decode_object_key(F.col("object_key")).alias("object_key"))
+    names = [*YELLOW_TABLES, GREEN.table, FHV.table, FHVHV.table]
+    arrived = reduce(DataFrame.unionByName, [spark.read.parquet(_t(tables, n)).select("object_key") for n in names])
+    return monitoring.reconcile_lake(notices, arrived, _history(spark, tables))
+
+
 # --- quality -------------------------------------------------------------------
 
 def _per_month(df: DataFrame, constraint: quality.Constraint) -> DataFrame:

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones", "trip_arrivals",
+    "yellow_trips", "yellow_trips_alt", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones", "trip_arrivals",
     "trip_summaries",
 )
 
