@@ -91,6 +91,12 @@ def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*cells)))
 
 
+def _every_column(found: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+    """``found`` with a row for each of ``columns``; one without values has ``count`` 0 and nulls."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(found, "column_name", "left").withColumn(count, F.coalesce(count, F.lit(0))).select(*found.columns)
+
+
 _SUMMARY = ("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
@@ -99,9 +105,9 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Quartiles are the values at position q(n-1) of the sorted non-null values,
     linearly interpolated (1, 2, 3, 4 gives 1.75 for p25), found by
-    distributed selection (:mod:`taxilake.operators.quantiles`); the moments
-    share the selection's first aggregation pass. The standard deviation is
-    null for time columns and for fewer than two values.
+    distributed ranking (:mod:`taxilake.operators.quantiles`). The standard
+    deviation is null for time columns and for fewer than two values. A column
+    of an empty table has count 0 and nulls.
     """
     values = column_values(df, columns)
     moments = [
@@ -111,7 +117,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     ]
     summary = quantile_summary(values, ["column_name"], QUARTILES, QUARTILE_NAMES, moments)
-    return summary.withColumnRenamed("_n", "count").select(*_SUMMARY)
+    return _every_column(summary.withColumnRenamed("_n", "count").select(*_SUMMARY), columns, "count")
 
 
 def describe_columns_approx(df: DataFrame, columns: Sequence[str],
@@ -130,11 +136,11 @@ def describe_columns_approx(df: DataFrame, columns: Sequence[str],
         F.max("value").alias("max"),
         q.alias("_q"),
     )
-    return stats.select(
+    return _every_column(stats.select(
         *_SUMMARY[:5],
         *[F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILE_NAMES)],
         "max",
-    )
+    ), columns, "count")
 
 
 def approx_distinct_per_column(tables: Mapping[str, DataFrame], rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -152,12 +158,10 @@ def approx_distinct_per_column(tables: Mapping[str, DataFrame], rsd: float = DIS
                      F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("_h"))
             for c in df.columns
         ])
-        frames.append(
-            df.select(F.inline(cells))
-            .groupBy("column_name")
-            .agg(F.approx_count_distinct("_h", rsd).cast("double").alias("distinct_values"))
-            .select(F.lit(name).alias("table_name"), "column_name", "distinct_values")
-        )
+        found = df.select(F.inline(cells)).groupBy("column_name").agg(
+            F.approx_count_distinct("_h", rsd).cast("double").alias("distinct_values"))
+        frames.append(_every_column(found, df.columns, "distinct_values").select(
+            F.lit(name).alias("table_name"), "column_name", "distinct_values"))
     return _union(frames)
 
 

@@ -1,24 +1,11 @@
-"""Exact quantiles by distributed selection.
+"""Exact quantiles by distributed ranking.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, which does not scale to a column of billions of timestamps.
-Here each requested rank is found by narrowing instead:
-
-1. One aggregation per group computes the row count, any extra aggregates
-   the caller wants (such as mean and min), and a quantile sketch
-   (``percentile_approx``) read as a grid of approximate values.
-2. For each target rank, the grid cells around it give a bracket
-   ``[lo, hi]``; one aggregation counts the rows below and inside each
-   bracket. A bracket that missed its rank is widened to the whole group.
-   The bracket table (a few rows per group) is checkpointed once.
-3. While some bracket still holds more than ``WINDOW_LIMIT`` rows, the rows
-   inside the brackets are checkpointed and narrowed again, with ranks
-   relative to the bracket.
-4. A window ordered by value, over the rows inside each bracket only, finds
-   the value at each exact rank.
-
-No step gathers a whole group in one task, except a group smaller than the
-sketch's resolution.
+Here the values are counted first, so a value that fills most of a column is one
+row from then on. The counts are range-partitioned in value order and stored
+once. The sizes of the ranges tell which of them holds each requested rank, and
+only those ranges are put in order, each on its own.
 """
 
 from __future__ import annotations
@@ -28,73 +15,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.operators.joins import broadcast_if_small
-
-# Sketch accuracy and grid size per narrowing round; a bracket then holds
-# about n * (2/GRID + 4/ACCURACY) rows of a group of n.
-ACCURACY = 10_000
-GRID = 1_000
-WINDOW_LIMIT = 2_000_000
+from taxilake.session import shared_folder
 
 
-def _sketch(values: DataFrame, keys: list[str], extra: Sequence[Column] = ()) -> DataFrame:
-    fractions = [i / GRID for i in range(GRID + 1)]
-    return values.groupBy(*keys).agg(
-        F.count("value").alias("_n"),
-        F.percentile_approx("value", fractions, ACCURACY).alias("_g"),
-        *extra,
-    )
+def _ranked_values(values: DataFrame, keys: list[str], qs: Sequence[float]) -> DataFrame:
+    """Per key, the values at the ranks around each quantile.
 
-
-def _targets(sketch: DataFrame, keys: list[str], qs: Sequence[float]) -> DataFrame:
-    """Target rows: for quantile i, ranks floor(q(n-1)) (target 2i) and the next one (2i+1)."""
-    parts = []
+    Quantile i has ``_t`` 2i at rank floor(q(n-1)) and 2i+1 at the next rank.
+    """
+    shared_folder(values.sparkSession)
+    counts = values.where("value is not null").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    placed = counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    key = Window.partitionBy(*keys)
+    ranges = placed.groupBy(*keys, "_range").agg(F.sum("_c").alias("_rows")).select(
+        *keys, "_range", "_rows", F.sum("_rows").over(key).alias("_n"),
+        (F.sum("_rows").over(key.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")).alias("_before"))
+    ranks = []
     for i, q in enumerate(qs):
         low = F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")
-        parts.append(F.struct(F.lit(2 * i).alias("_t"), low.alias("_r")))
-        parts.append(F.struct(F.lit(2 * i + 1).alias("_t"),
-                              F.least(low + 1, F.col("_n") - 1).alias("_r")))
-    return sketch.where(F.col("_n") > 0).select(*keys, "_n", "_g", F.inline(F.array(*parts)))
-
-
-def _brackets(values: DataFrame, targets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
-    """Per target: [_lo, _hi], rows below (_below) and inside (_inside); checkpointed."""
-    margin = 2.0 / ACCURACY
-    lo_idx = F.greatest(F.lit(0), F.floor((F.col("_r") / F.col("_n") - margin) * GRID))
-    hi_idx = F.least(F.lit(GRID), F.ceil(((F.col("_r") + 1) / F.col("_n") + margin) * GRID))
-    bounds = targets.select(
-        *keys, tcol, "_r",
-        F.element_at("_g", (lo_idx + 1).cast("int")).alias("_lo"),
-        F.element_at("_g", (hi_idx + 1).cast("int")).alias("_hi"),
-    ).checkpoint()
-    counts = values.join(broadcast_if_small(bounds), keys).groupBy(*keys, tcol).agg(
-        F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("value").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
-    )
-    checked = bounds.join(counts, [*keys, tcol])
-    holds = (F.col("_below") <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_inside"))
-    inf = F.lit(float("inf"))
-    return checked.select(
-        *keys, tcol, "_r",
-        F.when(holds, F.col("_lo")).otherwise(-inf).alias("_lo"),
-        F.when(holds, F.col("_hi")).otherwise(inf).alias("_hi"),
-        F.when(holds, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-        F.when(holds, F.col("_inside")).otherwise(F.col("_below") + F.col("_inside")).alias("_inside"),
-    ).checkpoint()
-
-
-def _inside(values: DataFrame, brackets: DataFrame, keys: list[str], tcol: str) -> DataFrame:
-    """Rows inside each bracket, keyed by target, with ranks relative to the bracket."""
-    return (
-        values.join(broadcast_if_small(brackets), keys)
-        .where(F.col("value").between(F.col("_lo"), F.col("_hi")))
-        .select(*keys, tcol, (F.col("_r") - F.col("_below")).alias("_r"), "value")
-    )
+        ranks.append(F.struct(F.lit(2 * i).alias("_t"), low.alias("_r")))
+        ranks.append(F.struct(F.lit(2 * i + 1).alias("_t"), F.least(low + 1, F.col("_n") - 1).alias("_r")))
+    targets = ranges.select(*keys, "_range", "_rows", "_before", F.inline(F.array(*ranks))).where(
+        (F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_rows")))
+    holding = placed.join(targets.select(*keys, "_range", "_before").distinct(), [*keys, "_range"])
+    order = Window.partitionBy(*keys, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = holding.select(*keys, "_range", "value", "_c", (F.col("_before") + F.sum("_c").over(order)).alias("_upto"))
+    return running.join(targets.select(*keys, "_range", "_t", "_r"), [*keys, "_range"]).where(
+        (F.col("_r") >= F.col("_upto") - F.col("_c")) & (F.col("_r") < F.col("_upto"))).select(*keys, "_t", "value")
 
 
 def quantile_summary(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
                      names: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """Exact interpolated quantiles per key, plus ``extra`` aggregates from the same pass.
+    """Exact interpolated quantiles per key, plus the ``extra`` aggregates of its rows.
 
     ``values`` has the ``keys`` columns and a numeric ``value`` column; nulls
     are ignored. Quantile q is the value at position q(n-1) of the sorted
@@ -104,40 +56,15 @@ def quantile_summary(values: DataFrame, keys: Sequence[str], qs: Sequence[float]
     """
     keys = list(keys)
     v = values.withColumn("value", F.col("value").cast("double"))
-    sketch = _sketch(v, keys, extra).checkpoint()
-    t_keys = [*keys, "_t"]
-    brackets = _brackets(v, _targets(sketch, keys, qs), keys, "_t")
-    cands = _inside(v, brackets, keys, "_t")
-    widest = brackets.agg(F.max("_inside")).first()[0] or 0
-    while widest > WINDOW_LIMIT:
-        # Narrow again inside each bracket: one target ("_s" = 0) per key and "_t".
-        cands = cands.checkpoint()
-        sub = cands.drop("_r")
-        sub_sketch = _sketch(sub, t_keys)
-        sub_targets = sub_sketch.join(cands.select(*t_keys, "_r").distinct(), t_keys) \
-            .withColumn("_s", F.lit(0))
-        narrower = _brackets(sub, sub_targets, t_keys, "_s")
-        next_widest = narrower.agg(F.max("_inside")).first()[0] or 0
-        if next_widest >= widest:
-            break
-        widest = next_widest
-        cands = _inside(sub, narrower, t_keys, "_s").drop("_s")
-    counted = cands.groupBy(*t_keys, "_r", "value").agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy(*t_keys).orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = counted.withColumn("_upto", F.sum("_c").over(order))
-    hit = (F.col("_upto") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_upto"))
-    ranks = running.where(hit).select(*t_keys, "value")
-    wide = ranks.groupBy(*keys).pivot("_t", list(range(2 * len(qs)))).agg(F.first("value"))
-    out = sketch.drop("_g").join(wide, keys, "left")
+    summary = v.groupBy(*keys).agg(F.count("value").alias("_n"), *extra)
+    wide = _ranked_values(v, keys, qs).groupBy(*keys).pivot("_t", list(range(2 * len(qs)))).agg(F.first("value"))
     cols = []
     for i, (q, name) in enumerate(zip(qs, names)):
         pos = F.lit(float(q)) * (F.col("_n") - 1)
         frac = pos - F.floor(pos)
         low, high = F.col(str(2 * i)), F.col(str(2 * i + 1))
         cols.append((low + frac * (high - low)).alias(name))
-    extra_names = [c for c in sketch.columns if c not in (*keys, "_n", "_g")]
-    return out.select(*keys, "_n", *extra_names, *cols)
+    return summary.join(wide, keys, "left").select(*summary.columns, *cols)
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],

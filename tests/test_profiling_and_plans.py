@@ -67,3 +67,13 @@ def test_single_month_scan_pushes_the_pickup_range(spark, sf001):
     plan = _plan(month)
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "LessThan(tpep_pickup_datetime" in plan
+
+
+def test_columns_of_an_empty_table_are_listed(spark):
+    empty = spark.createDataFrame([], "a long, b timestamp_ntz")
+    for describe in (profiling.describe_columns, profiling.describe_columns_approx):
+        rows = {r.column_name: r for r in describe(empty, ["a", "b"]).collect()}
+        assert {c: r["count"] for c, r in rows.items()} == {"a": 0, "b": 0}
+        assert rows["a"].p50 is None and rows["b"].max is None
+    found = profiling.approx_distinct_per_column({"t": empty}).collect()
+    assert {(r.column_name, r.distinct_values) for r in found} == {("a", 0.0), ("b", 0.0)}
