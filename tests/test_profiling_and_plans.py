@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from taxilake.operators import profiling
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import enrich, select_month
 from taxilake.plans import jobs
