@@ -52,7 +52,7 @@ from taxilake.schemas import (
     TRIP_KEY,
     YELLOW,
 )
-from taxilake.session import apply_job_settings, new_run_folder
+from taxilake.session import apply_job_settings, new_run_folder, shared_folder
 from taxilake.sources import arrivals as arrival_src
 from taxilake.sources.feeds import feed_paths, read_all_conformed, read_conformed, read_feed
 from taxilake.sources.stage import partition_row_counts, read_stage, register_stage
@@ -254,8 +254,14 @@ def _fresh_stage(spark: SparkSession, tables: str) -> DataFrame:
     return borough_pair_summary(_enriched(spark, tables))
 
 
+def _stored_fresh_stage(spark: SparkSession, tables: str) -> DataFrame:
+    # Merging reads these few rows more than once; stored, the raw trips are read once.
+    shared_folder(spark)
+    return _fresh_stage(spark, tables).checkpoint()
+
+
 def _merged_stage(spark: SparkSession, tables: str) -> DataFrame:
-    return merge_history(_history(spark, tables), _fresh_stage(spark, tables))
+    return merge_history(_history(spark, tables), _stored_fresh_stage(spark, tables))
 
 
 # --- reports -------------------------------------------------------------------
@@ -311,7 +317,7 @@ def avg_duration_by_dropoff_borough_raw_months(spark: SparkSession, tables: str)
 def stage_month_compare(spark: SparkSession, tables: str) -> DataFrame:
     """Freshly built stage rows against the stored history rows a merge would replace."""
     _start(spark)
-    return compare_with_history(_history(spark, tables), _fresh_stage(spark, tables))
+    return compare_with_history(_history(spark, tables), _stored_fresh_stage(spark, tables))
 
 
 def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -648,7 +654,6 @@ def _table_name(prefix: str) -> str:
     return f"trip_stage_{prefix}_{uuid.uuid4().hex[:8]}"
 
 
-
 # --- streaming -----------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, tables: str, name: str, schema: StructType) -> DataFrame:

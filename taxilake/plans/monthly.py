@@ -24,7 +24,7 @@ from taxilake.operators.quality import verification_status
 from taxilake.operators.summary import finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.functions.keys import key_month, key_year
-from taxilake.operators.trips import enrich, located_rule, period_rule
+from taxilake.operators.trips import enrich, filter_located, filter_period, located_rule, period_rule
 from taxilake.schemas import CONFORMED_COLUMNS, CONFORMED_SCHEMA, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
 from taxilake.sources.feeds import (
@@ -203,15 +203,16 @@ def month_frame(spark: SparkSession, months: Sequence[FeedMonth]) -> DataFrame:
     return spark.createDataFrame(list(months), MONTH_SCHEMA)
 
 
-def trip_validation(spark: SparkSession, enriched: DataFrame, months: Sequence[FeedMonth],
+def trip_validation(spark: SparkSession, trips: DataFrame, months: Sequence[FeedMonth],
                     partials: DataFrame | None = None) -> DataFrame:
     """Result rows of the three trip checks for every listed feed-month.
 
     Every listed feed-month gets its seven rows, even without kept rows
-    (their metrics are then null, a Failure).
+    (their metrics are then null, a Failure). ``trips`` are the kept trips,
+    which need their boroughs only where ``partials`` is not given.
     """
-    partials = trip_partials(enriched) if partials is None else partials
-    return trip_check_results(partials, enriched, month_frame(spark, months))
+    partials = trip_partials(trips) if partials is None else partials
+    return trip_check_results(partials, trips, month_frame(spark, months))
 
 
 def validate_and_record(spark: SparkSession, results: DataFrame, months: Sequence[FeedMonth],
@@ -269,7 +270,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     if discover:
         months = [tuple(m) for m in step_counts.get("months") or []]
     months = sorted({(t, y, m) for t, y, m in months})
-    results = trip_validation(spark, enriched, months, partials)
+    # The duplicates check needs the keys of the kept trips only, not their boroughs.
+    kept = filter_located(filter_period(conformed))
+    results = trip_validation(spark, kept, months, partials)
     recorded = validate_and_record(spark, results, months, lake, run_id, run_time)
     status = [tuple(r) for r in verification_status(recorded).collect()]
     written = replace_partitions(spark, finish_stage_rows(partials), lake.stage, months)

@@ -113,8 +113,6 @@ FHVHV_SCHEMA = _struct(
 
 
 @dataclass(frozen=True)
-
-
 class Feed:
     """One raw trip feed: its name in object keys, table name and time columns."""
 

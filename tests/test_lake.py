@@ -199,3 +199,9 @@ def test_stage_registers_twice_under_another_spelling(spark, sf001):
         run_month(spark, lake, "green-trip-data", "2024", "01", run, "2024-02-01T00:00:00Z")
     assert spark.table("stage_by_uri").count()
     spark.sql("DROP TABLE stage_by_uri")
+
+
+def test_merged_report_reads_only_the_history_again(spark, sf001):
+    from taxilake.plans.jobs import revenue_per_trip_by_route_merged
+    read = revenue_per_trip_by_route_merged(spark, sf001).inputFiles()
+    assert read and all("trip_summaries" in path for path in read)
