@@ -40,3 +40,16 @@ def test_neighbours_equal_brute_force_within_one_window(spark):
         wanted = sorted((-round(s, 12), i) for i, s in enumerate(near) if i != query)[:5]
         own = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
         assert [r.vec_id for r in own] == [i for _, i in wanted]
+
+
+def test_no_neighbour_is_lost_outside_the_windows(spark):
+    draw = np.random.default_rng(2)
+    loose, centres = draw.normal(size=(3000, 32)), draw.normal(size=(20, 32))
+    vectors = np.concatenate([loose, centres.repeat(50, axis=0) + 0.05 * draw.normal(size=(1000, 32))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, window_rows=64).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(80), np.arange(80) * 50] = -2
+    wanted = {(50 * i, int(j)) for i, row in enumerate(near) for j in np.argsort(-row)[:5]}
+    assert {(r.query_id, r.vec_id) for r in found} == wanted
