@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.shared import stored
+from taxilake.llm.shared import WORD_CLASS, stored
 
 LEAST_CHARS = 20
 CHARS_PER_EDIT = 20
@@ -158,8 +158,8 @@ def _pairs(rows: np.ndarray, most: int) -> pa.RecordBatch:
 def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Find the lines of ``docs`` (doc_id, text) that repeat an earlier line of the corpus.
 
-    Lines end at line feeds; white space at their ends doesn't count, and lines
-    under ``least_chars`` characters are left alone. A line repeats another that
+    Lines end at line feeds; spaces at their ends don't count, and blank lines are
+    left alone. Lines under ``least_chars`` characters repeat only equal lines. A longer line repeats another that
     lies at most one edit away per 20 characters of the shorter line, and no more
     than ``most_edits``. Lines are ordered by where they occur first (doc_id, line
     number; no doc_id first); a line goes if an equal or near line comes earlier.
@@ -169,8 +169,10 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("doc_id", "at", F.trim("line").alias("line"))
-    lines = lines.where(F.length("line") >= least_chars).withColumn("line_key", F.xxhash64("line"))
-    filed = lines.select("line_key", "line").mapInArrow(
+    lines = lines.where(F.col("line").rlike(WORD_CLASS)).withColumn("line_key", F.xxhash64("line"))
+    # Shorter lines repeat only equal ones, which their keys show.
+    long_lines = lines.where(F.length("line") >= least_chars)
+    filed = long_lines.select("line_key", "line").mapInArrow(
         lambda batches: _file_lines(batches, most_edits), "segment long, line_key long, filed boolean, outline long")
     pairs = stored(filed.repartition("segment").sortWithinPartitions("segment").mapInArrow(
         lambda batches: _meet(batches, most_edits), "a long, b long").distinct(), "line-pairs")
@@ -178,7 +180,7 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
     # Slots of the wanted keys, at most LINE_SLOTS rows, keep most other lines out of the shuffle.
     slot = F.pmod("line_key", F.lit(LINE_SLOTS))
     slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
-    near_lines = lines.select("line_key", "line").withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    near_lines = long_lines.select("line_key", "line").withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
     known = stored(near_lines.join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
     one, other = (known.select(F.col("line_key").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
 

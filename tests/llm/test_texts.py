@@ -127,11 +127,19 @@ def test_lines_within_two_edits_repeat(spark):
     line = "the quick brown fox jumps over the lazy dog"
     docs = spark.createDataFrame([(1, line + "\nshort"), (2, "short\n" + line.replace("quick", "quack")), (3, line + " again"), (4, line), (5, None)], "doc_id long, text string")
     found = deduplicate_lines(docs)
-    assert {r.doc_id: r.dropped for r in found.collect()} == {1: [], 2: [1], 3: [], 4: [0], 5: []}
-    assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[2] == "short"
+    assert {r.doc_id: r.dropped for r in found.collect()} == {1: [], 2: [0, 1], 3: [], 4: [0], 5: []}
+    texts = {r.doc_id: r.text for r in without_lines(docs, found).collect()}
+    assert texts[1] == line + "\nshort" and texts[2] == "" and texts[3] == line + " again"
     assert edits_between("kitten", "sitting", 3) == 3 and edits_between("kitten", "sitting", 2) == 3
 
 
+def test_equal_short_lines_repeat_and_blank_lines_stay(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nHome\n\r\nMenu "), (2, "menu\n\n\r\n \t\nHome\nHomes")], "doc_id long, text string")
+    found = deduplicate_lines(docs)
+    assert {r.doc_id: r.dropped for r in found.collect()} == {1: [4], 2: [4]}
+    assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[2] == "menu\n\n\r\n \t\nHomes"
+
+
 def test_gradient_of_the_byte_network():
     network = ByteGru(3, 4)
     network.w = {k: v.astype(float) for k, v in network.w.items()}
