@@ -6,6 +6,10 @@ files its segments under its length, and looks up the substrings that a slightly
 shorter line's segments could match. What meets is verified by a bit-parallel
 edit distance.
 
+Template lines that differ in a number share their other segments. Pairs of such a
+crowd are never listed: blocks of its lines meet with their texts, and a line's
+search ends at the first earlier line near it, since one is enough for it to go.
+
 Lines go by a 64-bit hash until they are verified; copies of a line count once.
 """
 
@@ -15,6 +19,7 @@ import os.path
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,6 +31,8 @@ LEAST_CHARS = 20
 CHARS_PER_EDIT = 20
 MOST_EDITS = 2
 LINE_SLOTS = 1 << 20
+# A segment with more rows is crowded: its lines are compared in blocks of four times as many.
+CROWD_ROWS = 2048
 
 
 def allowed_edits(chars: int, most: int = MOST_EDITS) -> int:
@@ -117,18 +124,69 @@ def _file_lines(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
                                           pa.array(outlines, pa.int64())], names=["segment", "line_key", "filed", "outline"])
 
 
-def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of a filed and a seeking line from rows sorted by segment."""
-    held = None
+def _meet(batches: Iterator[pa.RecordBatch], most: int, crowd_rows: int = CROWD_ROWS) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of a filed and a seeking line from rows sorted by segment.
+
+    Rows of crowded segments pass on as they are: the segment as a, the line as b, and whether it is filed.
+    """
+    held, crowded = np.empty((0, 4), np.int64), None
     for batch in batches:
-        rows = np.stack([c.cast(pa.int64()).to_numpy() for c in batch.columns], axis=1)
-        rows = rows if held is None else np.concatenate([held, rows])
+        rows = np.concatenate([held, np.stack([c.cast(pa.int64()).to_numpy() for c in batch.columns], axis=1)])
         if len(rows):
             last = np.searchsorted(rows[:, 0], rows[-1, 0])
             held, rows = rows[last:], rows[:last]
-            yield _pairs(rows, most)
-    if held is not None:
-        yield _pairs(held, most)
+            yield from _parted(rows, most, crowd_rows, crowded)
+            if len(held) > crowd_rows or held[0, 0] == crowded:
+                crowded = held[0, 0]
+                yield from _parted(held, most, crowd_rows, crowded)
+                held = held[:0]
+    yield from _parted(held, most, crowd_rows, crowded)
+
+
+def _parted(rows: np.ndarray, most: int, crowd_rows: int, crowded: int | None) -> Iterator[pa.RecordBatch]:
+    if not len(rows):
+        return
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0], [True]])))
+    many = np.repeat(sizes > crowd_rows, sizes)
+    if crowded is not None:
+        many |= rows[:, 0] == crowded
+    pairs, crowd = _pairs(rows[~many], most), rows[many]
+    yield pairs.append_column("filed", pa.nulls(len(pairs), pa.bool_()))
+    yield pa.RecordBatch.from_arrays([pa.array(crowd[:, 0]), pa.array(crowd[:, 1]), pa.array(crowd[:, 2] == 1)], names=["a", "b", "filed"])
+
+
+def _repeats(rows: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Lines of two blocks, one filed and one seeking, that have an earlier near line in the other block."""
+    places = rows[["named", "doc_id", "at"]].to_numpy(np.int64)
+    _, rank = np.unique(places, axis=0, return_inverse=True)
+    rows = rows.assign(rank=rank.ravel()).sort_values("rank")
+    gone: set[int] = set()
+    sides = [(side["line_key"].to_list(), side["line"].to_list(), side["rank"].to_numpy(), np.array([_outline(x) for x in side["line"]], np.int64))
+             for side in (rows[rows["filed"]], rows[~rows["filed"]])]
+    for own, other in (sides, sides[::-1]):
+        for key, line, place, outline in zip(*own):
+            earlier = np.searchsorted(other[2], place)
+            if key in gone or not earlier:
+                continue
+            for i in np.flatnonzero(np.bitwise_count((other[3][:earlier] ^ outline).view(np.uint64)) <= 4 * most):
+                edits = allowed_edits(min(len(line), len(other[1][i])), most)
+                if edits_between(line, other[1][i], edits) <= edits:
+                    gone.add(key)
+                    break
+    return pd.DataFrame({"line_key": np.array(sorted(gone), np.int64)})
+
+
+def _crowd_repeats(crowd: DataFrame, texts: DataFrame, first: DataFrame, most: int, crowd_rows: int) -> DataFrame:
+    """Keys of the lines in crowded segments (segment, line_key, filed) that have an earlier near line there."""
+    parts = crowd.groupBy("segment").agg(F.ceil(F.count("*") / (4 * crowd_rows)).cast("int").alias("parts"))
+    own, every = F.pmod(F.xxhash64("line_key"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    # Each filed block meets each seeking block in a task of its own.
+    cells = crowd.join(F.broadcast(parts), "segment").join(texts, "line_key").join(first, "line_key").select(
+        "segment", "line_key", "line", "filed", F.col("first.doc_id").isNotNull().cast("int").alias("named"), F.coalesce("first.doc_id", F.lit(0)).alias("doc_id"),
+        F.col("first.at").alias("at"), own.alias("own"), F.explode(every).alias("other"))
+    cells = cells.withColumn("filed_part", F.when(F.col("filed"), F.col("own")).otherwise(F.col("other"))).withColumn(
+        "seeking_part", F.when(F.col("filed"), F.col("other")).otherwise(F.col("own")))
+    return cells.groupBy("segment", "filed_part", "seeking_part").applyInPandas(lambda rows: _repeats(rows, most), "line_key long").distinct()
 
 
 def _pairs(rows: np.ndarray, most: int) -> pa.RecordBatch:
@@ -155,7 +213,7 @@ def _pairs(rows: np.ndarray, most: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS, crowd_rows: int = CROWD_ROWS) -> DataFrame:
     """Find the lines of ``docs`` (doc_id, text) that repeat an earlier line of the corpus.
 
     Lines end at line feeds; spaces at their ends don't count, and blank lines are
@@ -174,9 +232,11 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
     long_lines = lines.where(F.length("line") >= least_chars)
     filed = long_lines.select("line_key", "line").mapInArrow(
         lambda batches: _file_lines(batches, most_edits), "segment long, line_key long, filed boolean, outline long")
-    pairs = stored(filed.repartition("segment").sortWithinPartitions("segment").mapInArrow(
-        lambda batches: _meet(batches, most_edits), "a long, b long").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    met = stored(filed.repartition("segment").sortWithinPartitions("segment").mapInArrow(
+        lambda batches: _meet(batches, most_edits, crowd_rows), "a long, b long, filed boolean").distinct(), "line-pairs")
+    pairs = met.where("filed IS NULL").select("a", "b")
+    crowd = met.where("filed IS NOT NULL").select(F.col("a").alias("segment"), F.col("b").alias("line_key"), "filed")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).unionByName(crowd.select("line_key")).distinct()
     # Slots of the wanted keys, at most LINE_SLOTS rows, keep most other lines out of the shuffle.
     slot = F.pmod("line_key", F.lit(LINE_SLOTS))
     slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
@@ -201,9 +261,10 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(first.select(F.col("line_key").alias("b"), F.col("first").alias("near_first")), "b").groupBy(
         F.col("a").alias("line_key")).agg(F.min("near_first").alias("near_first"))
+    repeats = _crowd_repeats(crowd, known, first, most_edits, crowd_rows).withColumn("repeats", F.lit(True))
     # Only lines that occur again or have a near line can lose a place.
-    fates = stored(first.join(near, "line_key", "left").where("uses > 1 or near_first < first").select(
-        "line_key", "first", F.coalesce(F.col("near_first") < F.col("first"), F.lit(False)).alias("gone")), "line-fates")
+    fates = stored(first.join(near, "line_key", "left").join(repeats, "line_key", "left").where("uses > 1 or near_first < first or repeats").select(
+        "line_key", "first", F.coalesce("repeats", F.col("near_first") < F.col("first"), F.lit(False)).alias("gone")), "line-fates")
     dropped = places.join(fates, "line_key").where(F.col("gone") | ~place.eqNullSafe(F.col("first"))).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("at")).alias("dropped"))
     counts = texts.groupBy("doc_id").agg(F.coalesce(F.max(F.size(F.split("text", "\n"))), F.lit(0)).alias("n_lines"))

@@ -9,12 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxilake.llm.byte_gru import ByteGru
 from taxilake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from taxilake.llm.language_id import accepted_documents, identify_language
-from taxilake.llm.line_dedup import deduplicate_lines, edits_between, without_lines
+from taxilake.llm.line_dedup import _meet, deduplicate_lines, edits_between, without_lines
 from taxilake.llm.mixing import mix_sources, mixed_documents, source_targets
 from taxilake.llm.ngram_join import exact_links, near_duplicates
 from taxilake.llm.pieces import cut_words, encode_pieces
@@ -140,6 +141,23 @@ def test_equal_short_lines_repeat_and_blank_lines_stay(spark):
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[2] == "menu\n\n\r\n \t\nHomes"
 
 
+def test_crowded_segment_lists_no_pairs():
+    count = 3000
+    rows = pa.RecordBatch.from_pydict({"segment": pa.array([7] * 2 * count, pa.int64()), "line_key": pa.array([*range(count)] * 2, pa.int64()),
+                                       "filed": [True] * count + [False] * count, "outline": pa.array([0] * 2 * count, pa.int64())})
+    assert sum(len(b) for b in _meet(iter([rows.slice(0, 2500), rows.slice(2500)]), 2)) <= 2 * count
+
+
+def test_template_lines_repeat_the_first_near_one(spark):
+    draw = random.Random(4)
+    lines = [f"Order number {draw.randrange(10**6)} was sent to you today{'.' * draw.randrange(2)}" for _ in range(300)]
+    docs = spark.createDataFrame([(i or None, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    wanted = {i or None for i, line in enumerate(lines) if any(edits_between(line, other, 2) <= 2 for other in lines[:i])}
+    for crowd_rows in (10, 2048):
+        found = deduplicate_lines(docs, crowd_rows=crowd_rows).collect()
+        assert {r.doc_id for r in found if r.n_dropped} == wanted and 0 < len(wanted) < 300
+
+
 def test_gradient_of_the_byte_network():
     network = ByteGru(3, 4)
     network.w = {k: v.astype(float) for k, v in network.w.items()}
