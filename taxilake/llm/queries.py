@@ -13,6 +13,7 @@ from taxilake.llm.line_dedup import deduplicate_lines
 from taxilake.llm.mixing import mix_sources
 from taxilake.llm.neighbours import nearest_neighbours
 from taxilake.llm.ngram_join import near_duplicates
+from taxilake.llm.phrases import contamination
 from taxilake.llm.pieces import encode_pieces
 from taxilake.llm.shared import in_training_fold
 from taxilake.llm.token_counts import token_counts
@@ -81,3 +82,8 @@ def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth id."""
     return nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats ten words of a benchmark item."""
+    return contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
