@@ -156,6 +156,32 @@ def trips_month_over_month(stage: DataFrame) -> DataFrame:
     ).orderBy("trip_type", "year", "month")
 
 
+def trip_subtotals(stage: DataFrame) -> DataFrame:
+    """Trips, distance and duration for every combination of feed, month and pickup borough.
+
+    ``per_feed``, ``per_month`` and ``per_borough`` tell which columns a row is for, so
+    a null borough of trips without one differs from the subtotal of all boroughs.
+    Sums are those of the stored values, and null where all of these are.
+    """
+    levels = {"per_feed": "trip_type", "per_month": "year_month", "per_borough": "pickup_borough"}
+    rows = stage.select("trip_type", F.concat_ws("-", "year", "month").alias("year_month"), F.col("PUBorough").alias("pickup_borough"),
+                        "total_trips", *[hundredths(F.col(c)).alias(c) for c in ("total_trip_distance", "total_trip_duration")])
+    return rows.cube(*levels.values()).agg(
+        *[(F.grouping(c) == 0).alias(name) for name, c in levels.items()], F.sum("total_trips").alias("total_trips"),
+        (F.sum("total_trip_distance") / 100).alias("total_trip_distance"), (F.sum("total_trip_duration") / 100).alias("total_trip_duration"),
+    ).select(*levels, *levels.values(), "total_trips", "total_trip_distance", "total_trip_duration")
+
+
+# DuckDB statement of :func:`trip_subtotals` over a stage relation ``{stage}``.
+TRIP_SUBTOTALS_SQL = """
+SELECT grouping(trip_type) = 0 AS per_feed, grouping(year_month) = 0 AS per_month, grouping(PUBorough) = 0 AS per_borough,
+       trip_type, year_month, PUBorough AS pickup_borough, CAST(sum(total_trips) AS BIGINT) AS total_trips,
+       CAST(sum(CAST(total_trip_distance AS DECIMAL(18, 2))) AS DOUBLE) AS total_trip_distance,
+       CAST(sum(CAST(total_trip_duration AS DECIMAL(18, 2))) AS DOUBLE) AS total_trip_duration
+FROM (SELECT *, year || '-' || month AS year_month FROM {stage}) GROUP BY CUBE (trip_type, year_month, PUBorough)
+"""
+
+
 # DuckDB statement of :func:`trips_month_over_month` over a stage relation ``{stage}``.
 TRIPS_MONTH_OVER_MONTH_SQL = """
 WITH m AS (SELECT trip_type, year, month, CAST(sum(total_trips) AS BIGINT) AS total_trips

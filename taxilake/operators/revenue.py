@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.exact import hundredths, rounded_ratio
@@ -72,3 +72,54 @@ def net_of_refunds(matched: DataFrame) -> DataFrame:
         F.sum(F.col("refunds") - F.col("pairs")).alias("open_refunds"),
         F.sum(F.col("charges") - F.col("pairs")).alias("net_trips"),
         (F.sum((F.col("charges") - F.col("pairs")) * F.col("cents")) / 100).alias("net_revenue"))
+
+
+ROUTE_KEY = ("VendorID", "PULocationID", "DOLocationID")
+# Lengths of a time's text down to its fraction, minute, hour, day and month.
+SPANS = (26, 16, 13, 10, 7, 0)
+
+
+def trace_refunds(matched: DataFrame) -> DataFrame:
+    """Each refund that cancels no charge, with the latest earlier charge that it may belong to.
+
+    ``matched`` is that of :func:`match_refunds`. A charge fits if it has the refund's
+    vendor and zones (null equals nothing), starts earlier and is at least as high, and
+    cancels out with no other refund. Of equally late ones, the lowest is taken. One
+    row per refund; ``charge_pickup`` and ``charge_amount`` are null where none fits.
+
+    The highest charge of each route is known for every minute, hour, day and month. A
+    refund looks at the earlier charges of its own minute, the earlier minutes of its
+    own hour and so on, takes the latest span that holds a charge high enough, and
+    descends in it. So it meets at most the parts of one span at each step, and the
+    charges of a busy route are spread over its minutes.
+    """
+    at = F.col("pickup_datetime").cast("string").alias("at")
+    refunds = matched.where("refunds > pairs").groupBy(*ROUTE_KEY, at, "cents").agg(F.sum(F.col("refunds") - F.col("pairs")).alias("copies")).checkpoint()
+    charges = matched.where("charges > pairs AND pickup_datetime IS NOT NULL").join(refunds.select(*ROUTE_KEY).distinct(), list(ROUTE_KEY), "left_semi")
+    lowest = charges.select(*ROUTE_KEY, at, "cents").distinct().checkpoint()
+
+    def span(level: int) -> tuple[Column, Column]:
+        return F.substring("at", 1, SPANS[level]), F.substring("at", 1, SPANS[level + 1])
+
+    levels = range(len(SPANS) - 1)
+    spans = reduce(DataFrame.unionByName, [
+        lowest.groupBy(*ROUTE_KEY, F.lit(level).alias("level"), span(level)[1].alias("within"), span(level)[0].alias("part"),
+                       *([F.col("cents").alias("own")] if not level else [])).agg(F.max("cents").alias("highest")).drop("own")
+        for level in levels])
+    looks = F.inline(F.array(*[F.struct(F.lit(i).alias("level"), span(i)[1].alias("within"), span(i)[0].alias("before")) for i in levels]))
+    refund = [*ROUTE_KEY, "at", "cents"]
+    fits = F.col("highest") >= F.col("cents")
+    found = refunds.select(*refund, looks).join(spans, [*ROUTE_KEY, "level", "within"]).where(fits & (F.col("part") < F.col("before"))).groupBy(
+        *refund).agg(F.max(F.struct((-F.col("level")).alias("level"), "part", (-F.col("highest")).alias("low"))).alias("best"))
+    inner = spans.select(*ROUTE_KEY, (-F.col("level") - 1).alias("level"), F.col("within").alias("part"), F.col("part").alias("inner"), "highest")
+    for _ in levels[1:]:
+        outer = found.select(*refund, "best.*")
+        held = (*ROUTE_KEY, "level", "part")
+        joined = outer.join(inner.where("level < 0"), list(held), "left").where(F.col("highest").isNull() | fits)
+        deeper = F.struct((F.col("level") + 1).alias("level"), F.col("inner").alias("part"), (-F.col("highest")).alias("low"))
+        found = joined.groupBy(*refund).agg(F.max(F.when(F.col("highest").isNotNull(), deeper).otherwise(F.struct("level", "part", "low"))).alias("best"))
+    traced = refunds.alias("r").join(found.alias("f"), refund, "left")
+    return traced.select(
+        *ROUTE_KEY, F.col("at").cast("timestamp_ntz").alias("refund_pickup"), (F.col("cents") / 100).alias("refund_amount"),
+        F.col("best.part").cast("timestamp_ntz").alias("charge_pickup"), (-F.col("best.low") / 100).alias("charge_amount"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")

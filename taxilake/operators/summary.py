@@ -12,7 +12,7 @@ from taxilake.schemas import PARTITION_KEYS, STAGE_COLUMNS
 
 GROUP_KEYS: tuple[str, ...] = PARTITION_KEYS + ("PUBorough", "DOBorough")
 
-# Two-decimal measures averaged in the stage row, in stored order.
+# Measures of at most two decimals averaged in the stage row, in stored order.
 _MEAN_MEASURES = ("trip_distance", "passenger_count", "total_amount", "tip_amount",
                   "fare_amount", "extra")
 
@@ -34,8 +34,7 @@ def stage_aggregates() -> list[Column]:
     """The aggregate expressions of :func:`stage_partials`."""
     aggs = [F.count("VendorID").alias("total_trips")]
     for name in _MEAN_MEASURES:
-        value = F.col(name) if name == "passenger_count" else hundredths(F.col(name))
-        aggs += [F.sum(value).alias(f"s_{name}"), F.count(name).alias(f"n_{name}")]
+        aggs += [F.sum(hundredths(F.col(name))).alias(f"s_{name}"), F.count(name).alias(f"n_{name}")]
     secs = _seconds(F.col("trip_duration"))
     aggs += [F.sum(secs).alias("s_trip_duration"), F.count(secs).alias("n_trip_duration")]
     return aggs
@@ -62,7 +61,7 @@ def finish_stage_rows(partials: DataFrame) -> DataFrame:
         "total_trips",
         mean("trip_distance", 100).alias("avg_trip_distance"),
         mean("trip_duration", 60).alias("avg_trip_duration"),
-        mean("passenger_count", 1).alias("avg_passenger_count"),
+        mean("passenger_count", 100).alias("avg_passenger_count"),
         mean("total_amount", 100).alias("avg_total_amount"),
         mean("tip_amount", 100).alias("avg_tip_amount"),
         mean("fare_amount", 100).alias("avg_fare_amount"),
@@ -101,7 +100,7 @@ SELECT trip_type, year, month, PUBorough, DOBorough,
        CAST(count(VendorID) AS BIGINT) AS total_trips,
        {mean(h.format('trip_distance'), 'trip_distance', 100)} AS avg_trip_distance,
        {mean(secs, 'trip_duration', 60)} AS avg_trip_duration,
-       {mean('passenger_count', 'passenger_count', 1)} AS avg_passenger_count,
+       {mean(h.format('passenger_count'), 'passenger_count', 100)} AS avg_passenger_count,
        {mean(h.format('total_amount'), 'total_amount', 100)} AS avg_total_amount,
        {mean(h.format('tip_amount'), 'tip_amount', 100)} AS avg_tip_amount,
        {mean(h.format('fare_amount'), 'fare_amount', 100)} AS avg_fare_amount,

@@ -8,6 +8,7 @@ row in ``year`` and ``month``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -101,10 +102,13 @@ def with_boroughs(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def enrich(conformed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Kept trips with duration and boroughs: the rows the checks and the stage use."""
-    kept = filter_located(filter_period(conformed.select(*CONFORMED_COLUMNS)))
-    return with_boroughs(with_trip_duration(kept), lookup).select(*ENRICHED_COLUMNS)
+def enrich(conformed: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept trips with duration and boroughs: the rows the checks and the stage use.
+
+    Columns named by ``keep`` come along after the common ones.
+    """
+    kept = filter_located(filter_period(conformed.select(*CONFORMED_COLUMNS, *keep)))
+    return with_boroughs(with_trip_duration(kept), lookup).select(*ENRICHED_COLUMNS, *keep)
 
 
 def feed_months(conformed: DataFrame) -> DataFrame:

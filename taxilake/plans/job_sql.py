@@ -73,7 +73,7 @@ STAGE_TABLE_SCAN_SQL = f"SELECT {_STAGE} FROM trip_summaries"
 
 MERGED_STAGE_SQL = f"""
 WITH fresh AS ({STAGE_ROWS_SQL}),
-     rebuilt AS (SELECT DISTINCT trip_type, year, month FROM fresh)
+     rebuilt AS (SELECT DISTINCT trip_type, year, month FROM ({ALL_FEEDS_CONFORMED_SQL}))
 SELECT {_STAGE} FROM trip_summaries h
 WHERE NOT EXISTS (SELECT 1 FROM rebuilt r WHERE r.trip_type = h.trip_type
                   AND r.year = h.year AND r.month = h.month)
@@ -170,12 +170,12 @@ def _with_key(sql: str) -> str:
     return f"{head.rstrip()}, object_key FROM {tail}"
 
 
-_FEEDS_WITH_KEY = " UNION ALL ".join(
+FEEDS_WITH_KEY_SQL = " UNION ALL ".join(
     f"({_with_key(q)})" for q in ALL_FEEDS_CONFORMED_SQL.split(" UNION ALL ")
 )
 
 MISFILED_TRIP_ROWS_SQL = f"""
-WITH c AS ({_FEEDS_WITH_KEY}),
+WITH c AS ({FEEDS_WITH_KEY_SQL}),
      f AS (SELECT *, pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AS t,
                   coalesce(year(pickup_datetime) = CAST(year AS INTEGER)
                            AND month(dropoff_datetime) = CAST(month AS INTEGER), false) AS p,
@@ -355,7 +355,7 @@ FROM ({ENRICHED_TRIPS_SQL}) GROUP BY trip_type, year, month
 
 STAGE_MONTH_COMPARE_SQL = f"""
 WITH fresh AS ({STAGE_ROWS_SQL}),
-     rebuilt AS (SELECT DISTINCT trip_type, year, month FROM fresh),
+     rebuilt AS (SELECT DISTINCT trip_type, year, month FROM ({ALL_FEEDS_CONFORMED_SQL})),
      old AS (SELECT h.* FROM trip_summaries h JOIN rebuilt r
              ON h.trip_type = r.trip_type AND h.year = r.year AND h.month = r.month)
 SELECT coalesce(n.trip_type, o.trip_type) AS trip_type, coalesce(n.year, o.year) AS year,

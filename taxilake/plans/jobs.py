@@ -11,6 +11,7 @@ a fresh folder under ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from taxilake.functions.keys import decode_object_key
 from taxilake.operators import demand, diagnostics, monitoring, profiling, quality, reports, revenue
+from taxilake.operators.distinct_ranges import distinct_by_range, month_summaries
+from taxilake.operators.shift import monthly_shift
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
     enrich,
@@ -29,9 +32,11 @@ from taxilake.operators.trips import (
     with_pickup_borough,
     with_trip_duration,
 )
+from taxilake.plans.file_totals import file_totals, update_stage
 from taxilake.plans.monthly import (
     backfill,
     compare_with_history,
+    fresh_stage,
     lake_for,
     merge_history,
     named_months,
@@ -65,6 +70,7 @@ from taxilake.sources.validation_io import (
 from taxilake.sources.zones import borough_lookup, read_zone_text, typed_zones
 from taxilake.streaming.dedup import start_dedup
 from taxilake.streaming.ingest import start_ingest
+from taxilake.streaming.silences import start_silence_watch
 from taxilake.streaming.stage_stream import start_stage_stream
 
 # The feed-month the single-month jobs load.
@@ -254,14 +260,25 @@ def _fresh_stage(spark: SparkSession, tables: str) -> DataFrame:
     return borough_pair_summary(_enriched(spark, tables))
 
 
-def _stored_fresh_stage(spark: SparkSession, tables: str) -> DataFrame:
-    # Merging reads these few rows more than once; stored, the raw trips are read once.
-    shared_folder(spark)
-    return _fresh_stage(spark, tables).checkpoint()
+def _merged_stage(spark: SparkSession, tables: str) -> DataFrame:
+    rows, rebuilt = fresh_stage(spark, _conformed(spark, tables), _lookup(spark, tables))
+    return merge_history(_history(spark, tables), rows, rebuilt)
 
 
-def _merged_stage(spark: SparkSession, tables: str) -> DataFrame:
-    return merge_history(_history(spark, tables), _stored_fresh_stage(spark, tables))
+def yellow_mixed_layout_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The yellow stage rebuilt from files of both layouts, which may share a month."""
+    _start(spark)
+    lake = lake_for(tables, new_run_folder(spark, "mixed-layouts"), feeds=[YELLOW])
+    backfill(spark, replace(lake, feeds={YELLOW: tuple(_t(tables, name) for name in YELLOW_TABLES)}), RUN_ID, RUN_TIME)
+    return stage_after(spark, lake)
+
+
+def stage_totals_per_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Totals of every raw file per borough pair, from which the stage is written."""
+    _start(spark)
+    run = new_run_folder(spark, "file-totals")
+    update_stage(spark, lake_for(tables, run), f"{run}/per-file")
+    return file_totals(spark, f"{run}/per-file")
 
 
 # --- reports -------------------------------------------------------------------
@@ -317,7 +334,7 @@ def avg_duration_by_dropoff_borough_raw_months(spark: SparkSession, tables: str)
 def stage_month_compare(spark: SparkSession, tables: str) -> DataFrame:
     """Freshly built stage rows against the stored history rows a merge would replace."""
     _start(spark)
-    return compare_with_history(_history(spark, tables), _stored_fresh_stage(spark, tables))
+    return compare_with_history(_history(spark, tables), *fresh_stage(spark, _conformed(spark, tables), _lookup(spark, tables)))
 
 
 def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,6 +343,20 @@ def trips_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
     return reports.trips_month_over_month(_merged_stage(spark, tables))
 
 
+def trip_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips, distance and duration of the merged stage, with all subtotals."""
+    _start(spark)
+    return reports.trip_subtotals(_merged_stage(spark, tables))
+
+
+def distinct_trips_by_month_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Different trips and routes over every range of months, from stored monthly summaries."""
+    _start(spark)
+    path = f"{new_run_folder(spark, 'month-summaries')}/summaries"
+    month_summaries(_conformed(spark, tables)).write.partitionBy("trip_type").parquet(path)
+    return distinct_by_range(spark.read.parquet(path))
+
+
 # --- demand and revenue --------------------------------------------------------
 
 def busiest_zone_routes(spark: SparkSession, tables: str) -> DataFrame:
@@ -358,16 +389,27 @@ def high_volume_revenue_by_route(spark: SparkSession, tables: str) -> DataFrame:
     return revenue.high_volume_revenue(read_feed(spark, _t(tables, FHVHV.table), FHVHV), _lookup(spark, tables))
 
 
+def _matched_refunds(spark: SparkSession, tables: str) -> DataFrame:
+    columns = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
+    files = [spark.read.parquet(_t(tables, name)).select(*columns) for name in YELLOW_TABLES]
+    return revenue.match_refunds(files[0].unionByName(files[1]))
+
+
 def refunds_netted(spark: SparkSession, tables: str) -> DataFrame:
     """Yellow trips and revenue net of refunds; refunds without a charge are written as a table."""
     _start(spark)
-    columns = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
-    files = [spark.read.parquet(_t(tables, name)).select(*columns) for name in YELLOW_TABLES]
-    matched = revenue.match_refunds(files[0].unionByName(files[1]))
+    matched = _matched_refunds(spark, tables)
     revenue.open_refunds(matched).write.parquet(f"{new_run_folder(spark, 'refunds')}/open-refunds")
     return revenue.net_of_refunds(matched)
 
 
+def open_refunds_traced(spark: SparkSession, tables: str) -> DataFrame:
+    """Refunds that cancel no charge, with the latest earlier charge they may belong to."""
+    _start(spark)
+    shared_folder(spark)
+    return revenue.trace_refunds(_matched_refunds(spark, tables))
+
+
 # --- monitoring ----------------------------------------------------------------
 
 def checks_from_previous_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -376,6 +418,12 @@ def checks_from_previous_month(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.checks_from_previous_month(_conformed(spark, tables))
 
 
+def monthly_value_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feed's distances, durations and amounts moved since the month before."""
+    _start(spark)
+    return monthly_shift(_enriched(spark, tables))
+
+
 def lake_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Announced files, raw files and stage history side by side, month by month."""
     _start(spark)
@@ -682,6 +730,15 @@ def arrivals_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{run}/uploads")
 
 
+def feed_silences(spark: SparkSession, tables: str) -> DataFrame:
+    """Bursts of each feed's uploads and the silences after them, from notices read as a stream."""
+    _start(spark)
+    run = new_run_folder(spark, "silences")
+    notices = _stream_of(spark, tables, "trip_arrivals", ARRIVALS_SCHEMA)
+    start_silence_watch(notices, f"{run}/bursts", f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/bursts")
+
+
 def stage_stream_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     """Yellow stage rows maintained from the yellow feed read as a stream."""
     _start(spark)

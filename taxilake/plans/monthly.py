@@ -21,19 +21,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from taxilake.operators.joins import broadcast_if_small
 from taxilake.operators.quality import verification_status
-from taxilake.operators.summary import finish_stage_rows
+from taxilake.operators.summary import borough_pair_summary, finish_stage_rows
 from taxilake.operators.trip_quality import trip_check_results, trip_partials
 from taxilake.functions.keys import key_month, key_year
 from taxilake.operators.trips import enrich, filter_located, filter_period, located_rule, period_rule
-from taxilake.schemas import CONFORMED_COLUMNS, CONFORMED_SCHEMA, FEEDS, PARTITION_KEYS, Feed, feed_named
+from taxilake.schemas import CONFORMED_SCHEMA, FEEDS, PARTITION_KEYS, Feed, feed_named
 from taxilake.session import shared_folder
 from taxilake.sources.feeds import (
     conform,
     feed_paths,
-    raw_file_keys,
-    read_feed,
+    raw_files,
     read_raw_files,
-    read_raw_month,
+    read_table,
 )
 from taxilake.sources.stage import (
     FeedMonth,
@@ -57,7 +56,8 @@ MONTH_SCHEMA = StructType([StructField(k, StringType(), False) for k in PARTITIO
 class TripLake:
     """Where a load reads and writes.
 
-    ``feeds`` maps each feed to its raw table; ``zones`` is the lookup file;
+    ``feeds`` maps each feed to its raw table, or to several tables that differ
+    in their files' layout; ``zones`` is the lookup file;
     ``stage`` the stage table root; ``results`` the validation CSV root;
     ``log`` the validation log table; ``table`` the catalog name of the stage
     table (not registered when None). With ``layout`` ``"tables"`` each feed
@@ -65,7 +65,7 @@ class TripLake:
     the lake root holding ``raw/<feed>/year=YYYY/month=MM/`` files.
     """
 
-    feeds: dict[Feed, str]
+    feeds: dict[Feed, str | tuple[str, ...]]
     zones: str
     stage: str
     results: str
@@ -89,12 +89,10 @@ def lake_for_files(root: str, zones: str, output: str, table: str | None = None,
     )
 
 
-def read_raw(spark: SparkSession, lake: TripLake, feed: Feed) -> DataFrame:
-    """One feed's raw rows with ``object_key``, from either layout."""
-    path = lake.feeds[feed]
-    if lake.layout == "files":
-        return read_raw_files(spark, path, feed)
-    return read_feed(spark, path, feed)
+def feed_tables(lake: TripLake, feed: Feed) -> tuple[str, ...]:
+    """The keyed tables of one feed."""
+    tables = lake.feeds[feed]
+    return (tables,) if isinstance(tables, str) else tuple(tables)
 
 
 def lake_for(tables: str, output: str, table: str | None = None,
@@ -127,46 +125,37 @@ def _month_filter(months: Iterable[FeedMonth]) -> Column:
     return F.concat_ws("/", *[F.col(k) for k in PARTITION_KEYS]).isin(*keys)
 
 
-def raw_trips(spark: SparkSession, lake: TripLake,
-              months: Sequence[FeedMonth] | None = None) -> DataFrame:
-    """Conformed raw trips of the given feed-months (all months of all feeds when None).
+def raw_trips(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth] | None = None,
+              keys: Sequence[str] | None = None) -> DataFrame:
+    """Conformed raw trips with their ``object_key``; fractional passenger counts are kept.
 
-    Only the feeds named by ``months`` are read, and each scan gets a
-    ``contains('year=YYYY/month=MM')`` predicate on ``object_key`` that Spark
-    pushes to the Parquet reader.
+    Only the feed-months of ``months`` are read, and only the raw files named by
+    ``keys``, where given. Tables get a predicate on ``object_key`` that Spark
+    pushes to the Parquet reader; of raw files, only the named ones are opened.
     """
-    if lake.layout == "files" and months is not None:
-        return _raw_months_from_files(spark, lake, months)
     frames = []
     for feed in lake.feeds:
-        raw = read_raw(spark, lake, feed)
-        if months is not None:
-            wanted = [m for m in months if m[0] == feed.name]
-            if not wanted:
-                continue
-            named = reduce(lambda a, b: a | b, [
-                F.col("object_key").contains(f"year={y}/month={m}") for _, y, m in wanted])
-            raw = raw.where(named)
-        frames.append(conform(raw, feed))
-    if not frames:
-        return spark.createDataFrame([], CONFORMED_SCHEMA)
-    # The pushed ``contains`` predicates already select the months' rows; the
-    # rows' own year and month come from the same key.
-    return reduce(lambda a, b: a.unionByName(b), frames).select(*CONFORMED_COLUMNS)
-
-
-def _raw_months_from_files(spark: SparkSession, lake: TripLake,
-                           months: Sequence[FeedMonth]) -> DataFrame:
-    """Raw trips of the given months on the file layout, each month read with its own schema."""
-    frames = []
-    for feed in lake.feeds:
-        for _, year, month in sorted(m for m in set(months) if m[0] == feed.name):
-            raw = read_raw_month(spark, lake.feeds[feed], feed, year, month)
-            if raw is not None:
-                frames.append(conform(raw, feed).select(*CONFORMED_COLUMNS))
+        wanted = None if months is None else [(y, m) for name, y, m in months if name == feed.name]
+        if wanted == []:
+            continue
+        if lake.layout == "files":
+            files = raw_files(spark, lake.feeds[feed], feed, wanted)
+            found = files.select("path", "object_key").collect()
+            trips = read_raw_files(spark, feed, [r.path for r in found if keys is None or r.object_key in keys])
+            frames += [trips] if trips is not None else []
+            continue
+        for path in feed_tables(lake, feed):
+            raw = read_table(spark, path, feed)
+            if wanted is not None:
+                raw = raw.where(reduce(lambda a, b: a | b, [F.col("object_key").contains(f"year={y}/month={m}") for y, m in wanted]))
+            if keys is not None:
+                raw = raw.where(F.col("object_key").isin(*keys))
+            frames.append(conform(raw, feed, keep_key=True, fractions=True))
     if not frames:
-        return spark.createDataFrame([], CONFORMED_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        return spark.createDataFrame([], StructType([*CONFORMED_SCHEMA.fields, StructField("object_key", StringType())]))
+    # The pushed predicates already select the months' rows; the rows' own year
+    # and month come from the same key.
+    return reduce(DataFrame.unionByName, frames)
 
 
 def named_months(spark: SparkSession, lake: TripLake) -> list[FeedMonth]:
@@ -179,8 +168,8 @@ def named_months(spark: SparkSession, lake: TripLake) -> list[FeedMonth]:
     """
     def keys_of(feed: Feed) -> DataFrame:
         if lake.layout == "files":
-            return raw_file_keys(spark, lake.feeds[feed], feed)
-        return read_raw(spark, lake, feed).select("object_key")
+            return raw_files(spark, lake.feeds[feed], feed).select("object_key")
+        return reduce(DataFrame.union, [read_table(spark, path, feed).select("object_key") for path in feed_tables(lake, feed)])
 
     frames = [
         keys_of(feed).distinct()
@@ -250,14 +239,14 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     steps = Observation("load_steps")
     in_period = F.coalesce(period_rule(), F.lit(False))
     named = F.when(F.col("year").isNotNull(), F.struct(*PARTITION_KEYS))
-    watched = conformed.observe(
-        steps,
+    metrics = [
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(in_period).alias("period_rows"),
         F.count_if(in_period & located_rule()).alias("kept_rows"),
         # The feed-months named by raw keys: one entry per month, so small.
         F.collect_set(named).alias("months"),
-    )
+    ]
+    watched = conformed.observe(steps, *metrics)
     # The lookup is tiny; materialising it once lets the size check, both
     # joins and every later pass reuse it instead of re-reading the file.
     lookup = zone_lookup(spark, lake).checkpoint()
@@ -266,9 +255,9 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     # borough pair; the result is small and is written to the shared folder
     # once, so the checks, the stage write and the run counts reuse it.
     partials = trip_partials(enriched).checkpoint()
-    step_counts = observed(steps)
+    step_counts = observed(steps, conformed, *metrics)
     if discover:
-        months = [tuple(m) for m in step_counts.get("months") or []]
+        months = [tuple(m) for m in step_counts["months"]]
     months = sorted({(t, y, m) for t, y, m in months})
     # The duplicates check needs the keys of the kept trips only, not their boroughs.
     kept = filter_located(filter_period(conformed))
@@ -281,8 +270,7 @@ def load_months(spark: SparkSession, lake: TripLake, months: Sequence[FeedMonth]
     totals = partials.agg(F.sum("_rows").alias("enriched_rows"),
                           F.sum("total_trips").alias("vendor_rows"),
                           F.count(F.lit(1)).alias("stage_rows")).first()
-    counts = {"raw_rows": 0, "period_rows": 0, "kept_rows": 0,
-              **{k: v for k, v in step_counts.items() if k != "months"}}
+    counts = {k: v for k, v in step_counts.items() if k != "months"}
     counts.update({k: v or 0 for k, v in totals.asDict().items()})
     counts["zone_rows"] = read_zone_text(spark, lake.zones).count()
     return MonthlyRun(months, written, status, counts)
@@ -300,29 +288,40 @@ def backfill(spark: SparkSession, lake: TripLake, run_id: str, run_time: str) ->
     return load_months(spark, lake, None, run_id, run_time)
 
 
-def merge_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stage history upserted with freshly built rows, whole partitions at a time.
+def fresh_stage(spark: SparkSession, conformed: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stage rows of ``conformed`` trips, and the feed-months that the raw keys name, from one pass.
+
+    A month without kept rows is named, but has no rows. Both results are small
+    and stored, so later steps do not read the trips again.
+    """
+    shared_folder(spark)
+    seen = Observation("named_months")
+    named = F.collect_set(F.when(F.col("year").isNotNull(), F.struct(*PARTITION_KEYS))).alias("months")
+    rows = borough_pair_summary(enrich(conformed.observe(seen, named), lookup)).checkpoint()
+    return rows, month_frame(spark, [tuple(m) for m in observed(seen, conformed, named)["months"]])
+
+
+def merge_history(history: DataFrame, fresh: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stage history with the feed-months of ``rebuilt`` replaced by the rows of ``fresh``.
 
-    A history row is kept only when its feed-month has no fresh rows; a
-    rebuilt partition is never mixed with old rows.
+    This is the rule of the load: a rebuilt partition is replaced as a whole, and
+    is empty afterwards if it has no fresh rows.
     """
-    rebuilt = broadcast_if_small(fresh.select(*PARTITION_KEYS).distinct())
-    kept = history.join(rebuilt, list(PARTITION_KEYS), "left_anti")
+    kept = history.join(broadcast_if_small(rebuilt), list(PARTITION_KEYS), "left_anti")
     return kept.unionByName(fresh.select(*history.columns))
 
 
-def compare_with_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
+def compare_with_history(history: DataFrame, fresh: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Freshly built stage rows next to the stored rows they would replace.
 
-    Only feed-months present in ``fresh`` are compared, as a merge replaces
+    Only the feed-months of ``rebuilt`` are compared, as a merge replaces
     exactly those. ``change`` is ``new`` (pair only in the fresh rows),
     ``dropped`` (only in history), ``changed`` (any stored measure differs)
     or ``same``. Run before :func:`merge_history` to review restatements.
     """
     keys = [*PARTITION_KEYS, "PUBorough", "DOBorough"]
     measures = [c for c in history.columns if c not in keys]
-    rebuilt = broadcast_if_small(fresh.select(*PARTITION_KEYS).distinct())
-    old = history.join(rebuilt, list(PARTITION_KEYS), "left_semi")
+    old = history.join(broadcast_if_small(rebuilt), list(PARTITION_KEYS), "left_semi")
     o = old.select(*[F.col(k).alias(f"o_{k}") for k in keys],
                    *[F.col(m).alias(f"o_{m}") for m in measures], F.lit(True).alias("o_seen"))
     n = fresh.select(*[F.col(k).alias(f"n_{k}") for k in keys],

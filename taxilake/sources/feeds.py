@@ -6,18 +6,19 @@ file each row came from (``raw/<feed>/year=YYYY/month=MM/<file>.parquet``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
-    IntegerType,
+    DoubleType,
     LongType,
     NumericType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
 )
@@ -25,6 +26,9 @@ from pyspark.sql.types import (
 from taxilake.functions.keys import key_month, key_year
 from taxilake.schemas import CONFORMED_COLUMNS, FEEDS, TRIP_MEASURES, Feed
 
+# File footers read at the same time.
+FOOTERS_AT_ONCE = 16
+
 _COMPATIBLE = {
     TimestampNTZType: (TimestampNTZType,),
     StringType: (StringType,),
@@ -77,14 +81,22 @@ def check_feed_schema(found: StructType, feed: Feed, source: str = "", keyed: bo
         raise ValueError(f"{feed.name} input {source} has columns of unusable types: {wrong}")
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read one raw feed table, checking its file schema against the declared one.
+def read_table(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """One raw feed table with the types of its own files, after checking its schema.
 
-    Only the file footer is read for the check. Columns are then cast to the
-    declared types, so a feed whose writer widened int to bigint still reads.
+    Only a file footer is read for the check.
     """
     raw = spark.read.parquet(path)
     check_feed_schema(raw.schema, feed, path)
+    return raw
+
+
+def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """:func:`read_table` with every column cast to its declared type.
+
+    So a feed whose writer widened int to bigint still reads.
+    """
+    raw = read_table(spark, path, feed)
     present = _lookup(raw.schema)
     cols = [
         F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name)
@@ -94,68 +106,66 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_raw_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """Raw files of one feed as laid out in the lake, with each row's ``object_key``.
+def raw_files(spark: SparkSession, root: str, feed: Feed,
+              months: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """The feed's raw Parquet files: ``path``, ``object_key``, ``length`` and ``modificationTime``.
 
-    Files live under ``<root>/raw/<feed>/year=YYYY/month=MM/``; the key is
-    the file's path from ``raw/`` on. Folders are read recursively (the
-    ``year=``/``month=`` folders are not turned into columns), and a filter
-    on ``object_key`` prunes whole files before they are opened, because the
-    key depends only on the file path. One file footer is checked against
-    the declared schema. Integer columns are read as bigint, so files written
-    with int and with bigint ids read together (Spark widens on read);
-    :func:`conform` narrows them back.
+    Files live under ``<root>/raw/<feed>/year=YYYY/month=MM/``; the key is the
+    path from ``raw/`` on. Only a listing is read, of the folders of ``months``
+    (year, month) where given, so the cost grows with the files, not the trips.
     """
     base = f"{root.rstrip('/')}/raw/{feed.name}"
-    reader = spark.read.option("recursiveFileLookup", "true")
-    check_feed_schema(reader.parquet(base).schema, feed, base, keyed=False)
-    declared = StructType([
-        StructField(f.name, LongType() if isinstance(f.dataType, IntegerType) else f.dataType, True)
-        for f in feed.schema.fields if f.name != "object_key"
-    ])
-    key = _key_from_path(F.col("_metadata.file_path"), feed)
-    return reader.schema(declared).parquet(base).select("*", key.alias("object_key"))
+    if months is not None:
+        base += "/{" + ",".join(f"year={y}/month={m}" for y, m in sorted(set(months))) + "}"
+    reader = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet"))
+    try:
+        found = reader.load(base)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, object_key string, length long, modificationTime timestamp")
+    return found.select("path", _key_from_path(F.col("path"), feed).alias("object_key"), "length", "modificationTime")
 
 
 def _key_from_path(path: Column, feed: Feed) -> Column:
     return F.concat(F.lit(f"raw/{feed.name}/"), F.substring_index(path, f"/raw/{feed.name}/", -1))
 
 
-def raw_file_keys(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """One ``object_key`` row per raw Parquet file of a feed, from a file listing.
+def file_layouts(spark: SparkSession, paths: Sequence[str], feed: Feed) -> list[tuple[StructType, list[str]]]:
+    """Raw files grouped by the columns and types that a trip needs from them.
 
-    Only paths are selected from the ``binaryFile`` source, so no file
-    content is read: the cost grows with the number of files, not of trips.
+    Every file's footer is read, several at a time. A file without a required
+    column, or with one of an unusable type, fails the call and is named.
     """
-    base = f"{root.rstrip('/')}/raw/{feed.name}"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.parquet").load(base))
-    return listing.select(_key_from_path(F.col("path"), feed).alias("object_key"))
-
-
-def read_raw_month(spark: SparkSession, root: str, feed: Feed, year: str,
-                   month: str) -> DataFrame | None:
-    """One feed-month's raw files, read with the schema of their own footers.
-
-    Published feeds change column types between years (an id written as int,
-    then as bigint; a count as bigint, then as double), and Parquet readers
-    only widen int to bigint or double. Reading each month folder with its
-    own schema and conforming it (:func:`conform` casts to the declared
-    types) lets any mix of months load together. Returns None when the month
-    has no files.
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    needed = {name.lower() for name in required_columns(feed, keyed=False)}
+    layouts: dict[tuple, tuple[StructType, list[str]]] = {}
+    for path, found in zip(paths, schemas):
+        check_feed_schema(found, feed, path, keyed=False)
+        used = StructType(sorted((f for f in found.fields if f.name.lower() in needed), key=lambda f: f.name.lower()))
+        kinds = tuple((f.name.lower(), f.dataType.simpleString()) for f in used.fields)
+        layouts.setdefault(kinds, (used, []))[1].append(path)
+    return list(layouts.values())
+
+
+def read_raw_files(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame | None:
+    """Trips of raw files of any mix of layouts, conformed, with their ``object_key``; None without files.
+
+    Writers of one feed differ in column types (an id as int or bigint, a count as
+    bigint or double), in column order and in extra columns, also within a month.
+    Each layout is scanned once, with its own types, whatever months its files cover.
     """
-    path = f"{root.rstrip('/')}/raw/{feed.name}/year={year}/month={month}"
-    try:
-        raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    check_feed_schema(raw.schema, feed, path, keyed=False)
-    return raw.select("*", _key_from_path(F.col("_metadata.file_path"), feed).alias("object_key"))
+    frames = []
+    for layout, own in file_layouts(spark, paths, feed):
+        raw = spark.read.schema(layout).option("recursiveFileLookup", "true").parquet(*own)
+        keyed = raw.select("*", _key_from_path(F.col("_metadata.file_path"), feed).alias("object_key"))
+        frames.append(conform(keyed, feed, keep_key=True, fractions=True))
+    return reduce(DataFrame.unionByName, frames) if frames else None
 
 
-def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
+def conform(raw: DataFrame, feed: Feed, keep_key: bool = False, fractions: bool = False) -> DataFrame:
     """Conform one raw feed to the common trip schema.
 
     ``trip_type`` is the feed name; ``year`` and ``month`` are the file month
@@ -164,7 +174,9 @@ def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
     are typed nulls when the feed lacks them; feeds without a vendor column
     get vendor 0, so every trip counts as a trip with a vendor. A feed's own
     ``trip_type`` column (hail or dispatch) is not carried. With
-    ``keep_key`` the raw ``object_key`` is kept as a last column.
+    ``keep_key`` the raw ``object_key`` is kept as a last column. With
+    ``fractions`` the passenger count stays a double, so that a layout that
+    writes one loses nothing; else it is a whole number.
     """
     present = _lookup(raw.schema)
 
@@ -173,6 +185,7 @@ def conform(raw: DataFrame, feed: Feed, keep_key: bool = False) -> DataFrame:
 
     measures: list[Column] = []
     for name, dtype in TRIP_MEASURES:
+        dtype = DoubleType() if fractions and isinstance(dtype, LongType) else dtype
         if name == "VendorID" and not feed.has_vendor:
             measures.append(F.lit(0).cast(dtype).alias(name))
         elif name.lower() in present:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.schemas import PARTITION_KEYS, STAGE_COLUMNS, STAGE_SCHEMA, STAGE_VALUE_SCHEMA
@@ -40,16 +41,17 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, root: str,
     """
     months = sorted(set(months))
     seen = Observation("stage_months")
+    present = F.collect_set(F.struct(*PARTITION_KEYS)).alias("months")
     (
         rows.select(*STAGE_COLUMNS)
         .repartition(*PARTITION_KEYS)
-        .observe(seen, F.collect_set(F.struct(*PARTITION_KEYS)).alias("months"))
+        .observe(seen, present)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_KEYS)
         .parquet(root)
     )
-    written = _observed_months(spark, seen, root, months)
+    written = {tuple(m) for m in observed(seen, rows, present)["months"]}
     empty = spark.createDataFrame([], STAGE_VALUE_SCHEMA)
     for month in months:
         if month not in written:
@@ -57,26 +59,18 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, root: str,
     return sorted(written)
 
 
-def observed(observation: Observation) -> dict:
-    """Metrics of an observation, or an empty dict when no task reported any.
+def observed(observation: Observation, rows: DataFrame, *metrics: Column) -> dict:
+    """The ``metrics`` that an observation took of ``rows``.
 
-    A plan over an empty input runs no task, and then nothing is observed.
+    Where a plan turns out to yield nothing, Spark drops it together with its
+    observation; the metrics are then computed from ``rows`` directly.
     """
     try:
         return dict(observation.get)
-    except Exception:  # the JVM raises a bare assertion error when no metrics row exists
-        return {}
-
-
-def _observed_months(spark: SparkSession, seen: Observation, root: str,
-                     months: list[FeedMonth]) -> set[FeedMonth]:
-    metrics = observed(seen)
-    if "months" in metrics:
-        return {tuple(m) for m in metrics["months"] or []}
-    if not months:
-        return set()
-    present = read_stage(spark, root).select(*PARTITION_KEYS).distinct().collect()
-    return {tuple(r) for r in present} & set(months)
+    except Py4JJavaError as error:
+        if "AssertionError" not in error.java_exception.toString():
+            raise
+        return rows.agg(*metrics).first().asDict()
 
 
 def write_stage(rows: DataFrame, root: str) -> None:

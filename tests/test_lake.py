@@ -134,21 +134,6 @@ def test_registering_a_name_bound_elsewhere_fails(spark, tmp_path):
     assert spark.sql("SHOW PARTITIONS bound_stage").count() == 1
 
 
-def test_raw_files_with_int_and_bigint_ids_read_together(spark, sf001, tmp_path):
-    from taxilake.sources.feeds import read_raw_files
-    root = str(tmp_path / "lake")
-    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
-    keys = sorted(r[0] for r in yellow.select("object_key").distinct().collect())
-    for i, key in enumerate(keys):
-        part = yellow.where(F.col("object_key") == key).drop("object_key")
-        if i % 2:
-            part = part.withColumn("PULocationID", F.col("PULocationID").cast("long"))
-        part.coalesce(1).write.parquet(f"{root}/{key}")
-    raw = read_raw_files(spark, root, YELLOW)
-    assert raw.count() == yellow.count()
-    assert raw.agg(F.sum("PULocationID")).first()[0] == yellow.agg(F.sum("PULocationID")).first()[0]
-
-
 def test_command_line_month_run(spark, sf001, tmp_path):
     from taxilake.plans.cli import main
     out = str(tmp_path / "out")

@@ -120,6 +120,6 @@ def test_compare_with_history_kinds(spark):
                                      row("01", None, 1, 8.0), row("02", "Queens", 7, 7.0)], STAGE_SCHEMA)
     fresh = spark.createDataFrame([row("01", "Queens", 6, 10.0), row("01", None, 1, 8.0),
                                    row("01", "EWR", 3, 5.0)], STAGE_SCHEMA)
-    got = {(r.month, r.PUBorough): r.change for r in compare_with_history(history, fresh).collect()}
+    got = {(r.month, r.PUBorough): r.change for r in compare_with_history(history, fresh, fresh.select("trip_type", "year", "month").distinct()).collect()}
     assert got == {("01", "Queens"): "changed", ("01", "Bronx"): "dropped",
                    ("01", None): "same", ("01", "EWR"): "new"}
