@@ -38,7 +38,11 @@ SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
 SAMPLE_DOCS = 2000
 SKETCH_WORDS = 4
+# Texts and n-grams of a group that are compared as one block.
 GROUP_TEXTS = 4000
+GROUP_SHINGLES = 1 << 22
+# N-grams looked up at once when a text meets others.
+SHINGLES_AT_ONCE = 1 << 20
 SIZE_BAND_STEPS = 4
 ID_SLOTS = 1 << 20
 SMALL_REGION = 48
@@ -117,10 +121,10 @@ def _close(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_siz
 def exact_links(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
     """Component labels of the sets under exact links, by recursive pivot regions."""
     sizes = np.array([len(s) for s in sets])
-    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     label, radius = np.arange(len(sets)), 1 - percent / 100 + 1e-9
-    mark = np.zeros(len(values), np.int64)
+    mark = np.zeros(flat.max() + 1, np.int8)
     # Long enough that the n-grams of a large text don't cancel out.
     words = 1 << int(np.clip(np.ceil(np.log2(sizes.max() / 16)), 2, 8))
     sketches = np.stack([_sketch(s, words) for s in sets])
@@ -128,12 +132,14 @@ def exact_links(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np
     def shared_with(i: int, others: np.ndarray) -> np.ndarray:
         own = flat[starts[i] : starts[i + 1]]
         mark[own] = 1
-        lengths = sizes[others]
-        ends = np.cumsum(lengths)
-        places = np.arange(ends[-1]) + np.repeat(starts[others] - (ends - lengths), lengths)
-        shared = np.add.reduceat(mark[flat[places]], ends - lengths)
+        shared, parts = [], np.cumsum(sizes[others]) // SHINGLES_AT_ONCE
+        for some in np.split(others, np.flatnonzero(np.diff(parts)) + 1):
+            lengths = sizes[some]
+            ends = np.cumsum(lengths)
+            places = np.arange(ends[-1]) + np.repeat(starts[some] - (ends - lengths), lengths)
+            shared.append(np.add.reduceat(mark[flat[places]], ends - lengths, dtype=np.int64))
         mark[own] = 0
-        return shared
+        return np.concatenate(shared)
 
     def meet(i: int, others: np.ndarray) -> np.ndarray:
         """Join ``i`` with those of ``others`` linked to it; their distances."""
@@ -188,8 +194,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         common, counts = shipped.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = shingle_set(text, width)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                own = shingle_set(text.as_py(), width)
                 size = len(own)
                 order = mixed(own)
                 at = np.searchsorted(common, own.view(np.int64)).clip(max=max(len(common) - 1, 0))
@@ -244,7 +250,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sized = groups.join(texts.select(F.col("text_id").alias("node"), "n_shingles"), "node").withColumn(
         "band", F.explode(F.array_distinct(F.array(band, F.floor((F.log("n_shingles") + math.log(100 / percent) + 1e-9) / step)))))
     sized = stored(sized, "near-bands")
-    sizes = stored(sized.groupBy("component", "band").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks")).where("blocks > 1"), "near-blocks")
+    sizes = stored(sized.groupBy("component", "band").agg(
+        F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("blocks")).where("blocks > 1"), "near-blocks")
     # A very large band is cut into blocks, and each pair of blocks is a task.
     sized = sized.join(sizes, ["component", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -257,6 +264,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot).join(
         slots, "slot", "left_semi").drop("slot").join(members, "doc_id")
 
+    task = ["component", "band", "left", "right"]
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
 
@@ -266,20 +275,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
             return pa.RecordBatch.from_arrays([pa.array(names), pa.array(names[label])], names=["a", "b"])
 
         for batch in batches:
-            for row in batch.to_pylist():
-                own = row["component"], row["band"], row["left"], row["right"]
+            keys = zip(*(batch.column(c).to_pylist() for c in task))
+            # Texts become Python objects one at a time.
+            for own, doc_id, text in zip(keys, batch.column("doc_id").to_pylist(), batch.column("text")):
                 if own != key and ids:
                     yield links()
                     ids, sets = [], []
                 key = own
-                shingles = shingle_set(row["text"], width)
+                shingles = shingle_set(text.as_py(), width)
                 if len(shingles):
-                    ids.append(row["doc_id"])
+                    ids.append(doc_id)
                     sets.append(shingles)
         if ids:
             yield links()
 
-    task = ["component", "band", "left", "right"]
     links = whole.repartition(*task).sortWithinPartitions(*task, "doc_id").mapInArrow(verify, "a long, b long")
     found = stored(connected_components(links), "near-components").withColumnRenamed("node", "text_id")
     named = stored(texts.select(*same, "text_id").join(found, "text_id", "left").select(
