@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.shared import WORD_CLASS, stored
+from taxilake.llm.shared import WORD_CLASS, free_names, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
@@ -115,8 +115,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     """
     spark = docs.sparkSession
     size = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_CLASS + "+"), F.lit(0)))
-    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                               "source", size.cast("long").alias("size")), "mix-sizes")
+    # Draws depend on what a row holds, and only equal rows are numbered, so the mix
+    # is the same however the table is stored and whatever cluster reads it.
+    content = ["doc_id", "source", "size", "digest"]
+    counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.cast("long").alias("size"), F.xxhash64("text").alias("digest")).groupBy(
+        *content).agg(F.count(F.lit(1)).alias("times"))
+    numbered = counted.withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    identity = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (*content, "time")])
+    sized = stored(numbered.select(identity.alias("row"), "doc_id", "source", "size"), "mix-sizes")
     sources = {r[0]: (r[1], r[2]) for r in sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()}
     targets = source_targets({name: s[0] for name, s in sources.items()}, weights, most)
     plan = [(no, name, sources[name][0], t, min(float(most), t / sources[name][0]) if sources[name][0] else 0.0,
@@ -161,8 +167,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     Expects a doc_id per row. Rows that share a doc_id and source are taken as
     often as the first of them.
     """
+    of, source, taken, copy = free_names(docs, "of", "of_source", "taken", "copy")
     copies = mix_sources(docs, weights, most).where("copies > 0").groupBy(
-        F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source")).agg(F.min("copies").alias("_copies"))
-    same = docs["doc_id"].eqNullSafe(F.col("_mix_id")) & docs["source"].eqNullSafe(F.col("_mix_source"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop(
-        "_copy", "_copies", "_mix_id", "_mix_source")
+        F.col("doc_id").alias(of), F.col("source").alias(source)).agg(F.min("copies").alias(taken))
+    same = docs["doc_id"].eqNullSafe(F.col(of)) & docs["source"].eqNullSafe(F.col(source))
+    return docs.join(copies, same).withColumn(copy, F.explode(F.sequence(F.lit(1), taken))).select(*docs.columns)

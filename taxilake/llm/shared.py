@@ -28,6 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores added as keep it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    longest = "_" * (1 + max([len(c) - len(c.rstrip("_")) for c in taken], default=0))
+    return [name + longest if name.lower() in taken else name for name in names]
+
+
 def in_training_fold(key: Column) -> Column:
     """True for the two thirds of the rows that models may learn from.
 
