@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.shared import ROW_BITS, SPACE_CLASS, stored
+from taxilake.llm.shared import ROW_BITS, SPACE_CLASS, free_names, stored
 
 BLOCK_CHARS = 8192
 
@@ -153,8 +153,9 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text (white-space runs equal), all columns kept."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")).distinct()
+    of, kept_sha, sha = free_names(docs, "of", "kept_sha", "sha")
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias(of), F.col("text_sha256").alias(kept_sha)).distinct()
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_CLASS + "+", " ")
-    rows = docs.withColumn("_sha", F.sha2(text, 256))
-    same = rows["doc_id"].eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    rows = docs.withColumn(sha, F.sha2(text, 256))
+    same = rows["doc_id"].eqNullSafe(F.col(of)) & (F.col(sha) == F.col(kept_sha))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", sha]).drop(sha)

@@ -9,16 +9,16 @@ of all its positions, each word counting once per occurrence.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.byte_gru import ByteGru
-from taxilake.llm.shared import balanced_sample
+from taxilake.llm.shared import balanced_sample, free_names
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 600
@@ -26,7 +26,8 @@ SAMPLE_CHARS = 1500
 MOST_BYTES = 32
 CACHE_WORDS = 200_000
 ACCEPTED_SCORE = 0.5
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Letters with their accents and vowel signs; number signs such as ½ are none.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CACHES: dict[int, tuple[dict[str, int], list[np.ndarray]]] = {}
 
 
@@ -143,6 +144,7 @@ def accepted_documents(docs: DataFrame, least_score: float = ACCEPTED_SCORE) ->
     found = identify_language(docs, docs)
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    (of,) = free_names(docs, "of")
     rejected = found.groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") == UNKNOWN, F.lit(-1.0)).otherwise(F.col("score"))).alias("best")).where(
-        F.col("best") < least_score).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+        F.col("best") < least_score).select(F.col("doc_id").alias(of))
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(of)), "left_anti")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.shared import WORD_CLASS, stored
+from taxilake.llm.shared import WORD_CLASS, free_names, stored
 
 LEAST_CHARS = 20
 CHARS_PER_EDIT = 20
@@ -276,7 +276,8 @@ def deduplicate_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars
 
 def without_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with the lines that :func:`deduplicate_lines` found taken out of ``text``."""
-    gone = found.where("n_dropped > 0").select(F.col("doc_id").alias("_of"), F.col("dropped").alias("_dropped"))
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(_dropped, i)), '\n')")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_of")), "left").withColumn(
-        "text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    of, dropped = free_names(docs, "of", "dropped")
+    gone = found.where("n_dropped > 0").select(F.col("doc_id").alias(of), F.col("dropped").alias(dropped))
+    kept = F.expr(f"array_join(filter(split(text, '\n'), (line, i) -> not array_contains({dropped}, i)), '\n')")
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(of)), "left").withColumn(
+        "text", F.when(F.col(dropped).isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)

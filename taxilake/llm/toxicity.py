@@ -70,19 +70,20 @@ def maximal_segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     beats. Zero or negative sequences have none.
     """
     total = np.concatenate([[0.0], np.cumsum(weights)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the nearest earlier segment with a lower total before.
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(weights > 0):
         start, end, before, after = int(at), int(at) + 1, total[at], total[at + 1]
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
             start, before = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, end, before, after))
-    return [(start, end, float(after - before)) for start, end, before, after in found]
+        found.append((start, end, before, after, j))
+    return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
 def _decay(weights: np.ndarray, chances: np.ndarray) -> float:

@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from taxilake.llm.byte_gru import ByteGru
 from taxilake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -197,3 +199,53 @@ def test_toxic_segments(spark):
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, toxic int")
     found = {r.doc_id: r.predicted for r in score_toxicity(docs, train_toxicity(docs, docs.where("doc_id < 300"))).collect()}
     assert found == {i: toxic or 0 for i, _, toxic in [*rows, (900, None, None), (901, "", None)]}
+
+
+def test_segments_equal_brute_force_and_take_linear_time():
+    draw = np.random.default_rng(4)
+
+    def best(weights, low, high):
+        """Maximal segments by their definition: the best part, the shortest first, then both sides of it."""
+        total = np.concatenate([[0], np.cumsum(weights)])
+        ways = [(total[b] - total[a], a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
+        top = max(ways, default=(0,), key=lambda w: (w[0], w[1]))
+        return best(weights, low, top[2]) + [top[2:]] + best(weights, top[3], high) if top[0] > 0 else []
+
+    for _ in range(150):
+        # Whole random weights with fractions of their own never tie.
+        weights = draw.integers(-6, 6, 14) + draw.random(14) / 7
+        assert [s[:2] for s in maximal_segments(weights)] == best(weights, 0, len(weights))
+    # Each toxic word after five plain ones starts lower than the last: the case that walks back furthest.
+    weights = np.tile([-1.0] * 5 + [3.0], 100_000)
+    start = time.perf_counter()
+    assert len(maximal_segments(weights)) == 100_000
+    assert len(maximal_segments(-np.abs(weights))) == 0 and time.perf_counter() - start < 20
+
+
+def test_mix_does_not_depend_on_files_or_order(spark):
+    draw = random.Random(12)
+    rows = [(i // 2 if i % 50 == 0 else i, "w " * draw.randint(0, 40), None, draw.choice(["a", "b", None]), "") for i in range(1500)]
+    rows += rows[:40]
+    results = []
+    for parts in (1, 7):
+        draw.shuffle(rows)
+        docs = spark.createDataFrame(rows, DOCS).repartition(parts)
+        results.append(sorted(map(str, mix_sources(docs, group_rows=64).collect())))
+    assert results[0] == results[1] and len(results[0]) == len(rows)
+
+
+def test_number_signs_are_no_letters(spark):
+    texts = [(i, "das ist ein deutscher Satz" if i % 2 else "this is an English sentence", "de" if i % 2 else "en") for i in range(40)]
+    texts += [(100, "½ ² ①", None), (101, "½ Satz", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(docs, docs).collect()}
+    assert found[100] == "und" and found[101] == "de"
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    rows = [(1, "a b", "s", "x", 1, "k"), (2, "a  b", "s", "x", 2, "k"), (3, "c", None, "x", 3, "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, sha string, taken int, of string")
+    assert drop_exact_duplicates(docs).columns == docs.columns and drop_exact_duplicates(docs).count() == 2
+    assert mixed_documents(docs).columns == docs.columns
+    assert without_lines(docs, deduplicate_lines(docs)).columns == docs.columns
+    assert accepted_documents(docs.withColumn("lang", F.lit("en"))).columns == [*docs.columns, "lang"]
