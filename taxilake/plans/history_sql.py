@@ -7,7 +7,8 @@ from taxilake.operators.shift import MONTHLY_SHIFT_SQL
 from taxilake.operators.summary import borough_pair_summary_sql
 from taxilake.operators.trips import enriched_trips_sql
 from taxilake.plans.job_sql import ARRIVALS_DEDUP_STREAM_SQL, ENRICHED_TRIPS_SQL, FEEDS_WITH_KEY_SQL, MERGED_STAGE_SQL
-from taxilake.sources.feeds import CONFORM_YELLOW_TRIPS_SQL
+from taxilake.sources.feeds import ALL_FEEDS_CONFORMED_SQL, CONFORM_YELLOW_TRIPS_SQL
+from taxilake.sources.trip_store import ZONE_WEEKS_SQL
 
 # Both layouts of the yellow feed; passenger counts keep their fractions.
 _BOTH_LAYOUTS = " UNION ALL ".join(
@@ -32,6 +33,8 @@ TRIP_SUBTOTALS_MERGED_SQL = TRIP_SUBTOTALS_SQL.format(stage=f"({MERGED_STAGE_SQL
 
 MONTHLY_VALUE_SHIFT_SQL = MONTHLY_SHIFT_SQL.format(enriched=f"({ENRICHED_TRIPS_SQL})")
 
+TRIP_STORE_BY_ZONE_AND_TIME_SQL = ZONE_WEEKS_SQL.format(trips=f"({ALL_FEEDS_CONFORMED_SQL})")
+
 OPEN_REFUNDS_TRACED_SQL = """
 WITH t AS (SELECT VendorID, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID, DOLocationID, total_amount FROM yellow_trips
            UNION ALL SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, total_amount FROM yellow_trips_alt),

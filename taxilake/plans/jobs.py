@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from taxilake.functions.keys import decode_object_key
 from taxilake.operators import demand, diagnostics, monitoring, profiling, quality, reports, revenue
+from taxilake.operators.circulation import gathering_zones
+from taxilake.operators.dependencies import column_dependencies as dependencies
 from taxilake.operators.distinct_ranges import distinct_by_range, month_summaries
 from taxilake.operators.shift import monthly_shift
 from taxilake.operators.summary import borough_pair_summary
@@ -61,6 +63,7 @@ from taxilake.session import apply_job_settings, new_run_folder, shared_folder
 from taxilake.sources import arrivals as arrival_src
 from taxilake.sources.feeds import feed_paths, read_all_conformed, read_conformed, read_feed
 from taxilake.sources.stage import partition_row_counts, read_stage, register_stage
+from taxilake.sources.trip_store import read_trip_store, write_trip_store, zone_weeks
 from taxilake.sources.validation_io import (
     append_validation_log,
     read_validation_csv,
@@ -171,6 +174,14 @@ def stage_table_scan(spark: SparkSession, tables: str) -> DataFrame:
     return read_stage(spark, lake.stage)
 
 
+def trip_store_by_zone_and_time(spark: SparkSession, tables: str) -> DataFrame:
+    """All raw trips rewritten in zone and time order; returns the store's trips per zone and week."""
+    _start(spark)
+    store = f"{new_run_folder(spark, 'trip-store')}/store"
+    write_trip_store(_conformed(spark, tables), store)
+    return zone_weeks(read_trip_store(spark, store))
+
+
 # --- trip steps ----------------------------------------------------------------
 
 def trips_in_period(spark: SparkSession, tables: str) -> DataFrame:
@@ -383,6 +394,12 @@ def typical_route_measures(spark: SparkSession, tables: str) -> DataFrame:
     return demand.typical_measures(_enriched(spark, tables))
 
 
+def zones_where_cabs_gather(spark: SparkSession, tables: str) -> DataFrame:
+    """Zones where cabs pile up if each waits for its next trip where the last one ended."""
+    _start(spark)
+    return gathering_zones(_enriched(spark, tables), typed_zones(read_zone_text(spark, _t(tables, "taxi_zones"))))
+
+
 def high_volume_revenue_by_route(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue, driver pay and wait per trip of the high-volume feed."""
     _start(spark)
@@ -641,6 +658,12 @@ def duration_quantiles_by_borough(spark: SparkSession, tables: str) -> DataFrame
     return profiling.duration_quantiles(_enriched(spark, tables))
 
 
+def column_dependencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns of the high-volume feed that one or two other columns determine."""
+    _start(spark)
+    return dependencies(spark.read.parquet(_t(tables, FHVHV.table)))
+
+
 # --- diagnostics ---------------------------------------------------------------
 
 def late_rows_matrix(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (jobs.open_refunds_traced, sql.OPEN_REFUNDS_TRACED_SQL),
     (jobs.monthly_value_shift, sql.MONTHLY_VALUE_SHIFT_SQL),
     (jobs.feed_silences, sql.FEED_SILENCES_SQL),
+    (jobs.trip_store_by_zone_and_time, sql.TRIP_STORE_BY_ZONE_AND_TIME_SQL),
     (jobs.trip_subtotals, sql.TRIP_SUBTOTALS_MERGED_SQL),
 ]
 
