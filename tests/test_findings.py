@@ -66,14 +66,14 @@ def rules_by_counting(rows: list[tuple], names: list[str]) -> dict:
     order = sorted(range(len(names)), key=lambda i: names[i])
     found = {}
     for left in [c for size in range(3) for c in combinations(order, size)]:
-        groups = defaultdict(lambda: defaultdict(Counter))
-        for row in rows:
-            for i in order:
-                groups[tuple(row[j] for j in left)][i][row[i]] += 1
-        if left and len(groups) * 10 > len(rows):
+        sides = [tuple(row[j] for j in left) for row in rows]
+        if left and len(set(sides)) * 10 > len(rows):
             continue
         for i in set(order) - set(left):
-            kept = sum(max(g[i].values()) for g in groups.values())
+            most = Counter()
+            for (side, _), count in Counter(zip(sides, (row[i] for row in rows))).items():
+                most[side] = max(most[side], count)
+            kept = sum(most.values())
             smaller = [part for size in range(len(left)) for part in combinations(left, size)]
             if kept * 100 >= len(rows) * 99 and not any((part, i) in found for part in smaller):
                 found[left, i] = kept / len(rows)
