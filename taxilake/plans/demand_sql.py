@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from taxilake.operators.pooling import POOLABLE_SQL
+from taxilake.operators.release import RELEASABLE_SQL
 from taxilake.plans.job_sql import ENRICHED_TRIPS_SQL
 from taxilake.sources.feeds import ALL_FEEDS_CONFORMED_SQL
 
@@ -147,3 +149,7 @@ SELECT g.trip_type, strftime(g.moment, '%Y') AS year, strftime(g.moment, '%m') A
        CAST(coalesce(sum(rows), 0) AS BIGINT) AS raw_rows, CAST(coalesce(sum(stage), 0) AS BIGINT) AS stage_rows
 FROM g LEFT JOIN d ON d.trip_type = g.trip_type AND d.moment = g.moment GROUP BY ALL
 """
+
+POOLABLE_TRIPS_SQL = POOLABLE_SQL.format(enriched=f"({ENRICHED_TRIPS_SQL})")
+
+RELEASABLE_TRIP_COUNTS_SQL = RELEASABLE_SQL.format(enriched=f"({ENRICHED_TRIPS_SQL})")

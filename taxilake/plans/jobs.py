@@ -23,6 +23,9 @@ from taxilake.operators import demand, diagnostics, monitoring, profiling, quali
 from taxilake.operators.circulation import gathering_zones
 from taxilake.operators.dependencies import column_dependencies as dependencies
 from taxilake.operators.distinct_ranges import distinct_by_range, month_summaries
+from taxilake.operators.fares import expected_fares
+from taxilake.operators.pooling import poolable_trips as trips_to_pool
+from taxilake.operators.release import releasable_counts
 from taxilake.operators.shift import monthly_shift
 from taxilake.operators.summary import borough_pair_summary
 from taxilake.operators.trips import (
@@ -100,6 +103,10 @@ def _lookup(spark: SparkSession, tables: str) -> DataFrame:
     return borough_lookup(typed_zones(read_zone_text(spark, _t(tables, "taxi_zones"))))
 
 
+def _located(spark: SparkSession, tables: str) -> DataFrame:
+    return filter_located(filter_period(_conformed(spark, tables)))
+
+
 def _enriched(spark: SparkSession, tables: str) -> DataFrame:
     return enrich(_conformed(spark, tables), _lookup(spark, tables))
 
@@ -360,6 +367,12 @@ def trip_subtotals(spark: SparkSession, tables: str) -> DataFrame:
     return reports.trip_subtotals(_merged_stage(spark, tables))
 
 
+def releasable_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly trip counts with at least ten trips behind every number."""
+    _start(spark)
+    return releasable_counts(_located(spark, tables), _lookup(spark, tables))
+
+
 def distinct_trips_by_month_range(spark: SparkSession, tables: str) -> DataFrame:
     """Different trips and routes over every range of months, from stored monthly summaries."""
     _start(spark)
@@ -400,6 +413,19 @@ def zones_where_cabs_gather(spark: SparkSession, tables: str) -> DataFrame:
     return gathering_zones(_enriched(spark, tables), typed_zones(read_zone_text(spark, _t(tables, "taxi_zones"))))
 
 
+def poolable_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips that could be saved if two parties on one route shared a cab."""
+    _start(spark)
+    return trips_to_pool(_located(spark, tables), _lookup(spark, tables))
+
+
+def fare_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """Taxi trips of the newest month with the fare that earlier months let expect."""
+    _start(spark)
+    taxis = read_conformed(spark, _t(tables, YELLOW.table), YELLOW).unionByName(read_conformed(spark, _t(tables, GREEN.table), GREEN))
+    return expected_fares(enrich(taxis, _lookup(spark, tables)))
+
+
 def high_volume_revenue_by_route(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue, driver pay and wait per trip of the high-volume feed."""
     _start(spark)

@@ -16,6 +16,8 @@ CASES = [
     (jobs.high_volume_revenue_by_route, sql.HIGH_VOLUME_REVENUE_BY_ROUTE_SQL),
     (jobs.refunds_netted, sql.REFUNDS_NETTED_SQL),
     (jobs.checks_from_previous_month, sql.CHECKS_FROM_PREVIOUS_MONTH_SQL),
+    (jobs.poolable_trips, sql.POOLABLE_TRIPS_SQL),
+    (jobs.releasable_trip_counts, sql.RELEASABLE_TRIP_COUNTS_SQL),
     (jobs.lake_reconciliation, sql.LAKE_RECONCILIATION_SQL),
 ]
 
