@@ -6,8 +6,10 @@ outputs: what a turn adds is its span, and a template whose output for earlier
 turns changes is found out. Two probe texts show which part of the span is the
 turn's own text, which the loss mask covers for the trained role.
 
-Long conversations are rendered in parts of bounded length, each after the last
-turns of the part before it, so no task ever holds a whole one.
+A template may look back at every earlier turn, so each turn is rendered after the
+whole conversation before it. Where a template is known to look back only a few
+turns, long conversations are rendered in parts of bounded length, each after the
+last turns of the part before it, and no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
 PART_TURNS = 32
-CONTEXT_TURNS = 2
+# marked_turns writes each turn by itself; two turns before a part still show whether it leaves them alone.
+MARKED_CONTEXT = 2
 _PART = ("conv_id long, part long, formatted string, "
          "turns array<struct<role string, start int, end int, text_start int, text_end int, in_loss boolean>>, rewritten array<int>")
 
@@ -103,26 +106,36 @@ def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[list[dict
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, trained: str = "assistant",
-                         part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
+                         context_turns: int | None = None, part_turns: int = PART_TURNS) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) for training.
 
     Turns go by ``turn``; rows of the same turn by role and text, repeated rows
     one after the other. A null role or text counts as empty. Rows without a
-    conv_id belong to no conversation and are left out. Returns one row per
-    ``part_turns`` turns: conv_id, part (from 0), formatted, turns (role, span,
-    span of its text, in_loss) and rewritten, the turns at which the template
-    changed its earlier output (empty for a sound template). The parts of a
-    conversation, one after the other, are its whole output, given a template
-    that looks back at most ``context_turns`` turns.
+    conv_id belong to no conversation and are left out.
+
+    Any template gets whole conversations, each in one task, which renders all
+    its prefixes. For a template that looks back at most ``context_turns`` turns,
+    name their number: conversations are then split into parts of ``part_turns``
+    turns (at least ``context_turns``), so that very long ones spread over tasks.
+
+    Returns one row per conversation or part: conv_id, part (from 0), formatted,
+    turns (role, span, span of its text, in_loss) and rewritten, the turns of the
+    part at which the template changed its earlier output (empty for a sound
+    template). The parts of a conversation, one after the other, are its whole output.
     """
+    if context_turns is not None and not 0 <= context_turns <= part_turns:
+        raise ValueError(f"context_turns must lie between 0 and part_turns ({part_turns}), not {context_turns}")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("conv_id", "role", "text", (F.row_number().over(order) - 1).cast("long").alias("place"))
-    part = F.floor(F.col("place") / part_turns)
-    # The last turns of a part also lead in the next one.
-    leads = F.col("place") % part_turns >= part_turns - context_turns
-    rows = rows.withColumn("part", F.explode(F.when(leads, F.array(part, part + 1)).otherwise(F.array(part))))
+    if context_turns is None:
+        rows = rows.withColumn("part", F.lit(0).cast("long"))
+    else:
+        part = F.floor(F.col("place") / part_turns)
+        # The last turns of a part also lead in the next one.
+        leads = F.col("place") % part_turns >= part_turns - context_turns
+        rows = rows.withColumn("part", F.explode(F.when(leads, F.array(part, part + 1)).otherwise(F.array(part))))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "conv_id", "part"):
@@ -187,4 +200,4 @@ _DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` with :func:`marked_turns` and return the digests read back."""
-    return conversation_digests(format_conversations(turns))
+    return conversation_digests(format_conversations(turns, context_turns=MARKED_CONTEXT))
