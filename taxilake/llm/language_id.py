@@ -25,7 +25,8 @@ DOCS_PER_LANGUAGE = 600
 SAMPLE_CHARS = 1500
 MOST_BYTES = 32
 CACHE_WORDS = 200_000
-ACCEPTED_SCORE = 0.5
+# Positions of random letters agree on no language; those of a text in one language mostly do.
+ACCEPTED_SUPPORT = 0.25
 # Letters with their accents and vowel signs; number signs such as ½ are none.
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CACHES: dict[int, tuple[dict[str, int], list[np.ndarray]]] = {}
@@ -75,11 +76,20 @@ def word_evidence(network: ByteGru, words: list[str]) -> np.ndarray:
     return total / count[:, None]
 
 
-def _document_scores(network: ByteGru, token: int, texts: list[str]) -> np.ndarray:
-    """Pooled probabilities of each text, all zero for a text without a letter."""
+def _word_rows(network: ByteGru, words: list[str]) -> np.ndarray:
+    """What each word adds to a text: its evidence, its bytes split by the probability of each language, and its bytes."""
+    evidence = word_evidence(network, words)
+    chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    sizes = np.array([[len(word.encode("utf-8", "replace"))] for word in words])
+    return np.concatenate([evidence, chances / chances.sum(axis=1, keepdims=True) * sizes, sizes], axis=1)
+
+
+def _document_scores(network: ByteGru, token: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Pooled probabilities of each text, all zero for a text without a letter, and its support for each language."""
+    languages = network.w["bias"].size
     if token not in _CACHES:
         _CACHES.clear()
-        _CACHES[token] = {}, [np.zeros((0, network.w["bias"].size))]
+        _CACHES[token] = {}, [np.zeros((0, 2 * languages + 1))]
     places, (table,) = _CACHES[token]
     words = [_LETTERS.findall(text.lower()) for text in texts]
     distinct = set().union(*words)
@@ -89,15 +99,19 @@ def _document_scores(network: ByteGru, token: int, texts: list[str]) -> np.ndarr
     new = sorted(distinct.difference(places))
     if new:
         places.update(zip(new, range(len(places), len(places) + len(new))))
-        table = np.concatenate([table, word_evidence(network, new)])
+        table = np.concatenate([table, _word_rows(network, new)])
     _CACHES[token][1][0] = table
-    out = np.zeros((len(texts), table.shape[1]))
+    out, support = np.zeros((2, len(texts), languages))
     for i, own in enumerate(words):
         if own:
-            pooled = table[np.fromiter(map(places.__getitem__, own), np.int64, len(own))].sum(axis=0)
-            pooled = np.exp(pooled - pooled.max())
+            total = table[np.fromiter(map(places.__getitem__, own), np.int64, len(own))].sum(axis=0)
+            pooled = np.exp(total[:languages] - total[:languages].max())
             out[i] = pooled / pooled.sum()
-    return out
+            share = total[languages:-1] / total[-1]
+            above_chance = (share * languages - 1) / (languages - 1) if languages > 1 else share
+            # Few words prove little: their share could as well be higher.
+            support[i] = (above_chance + len(own) ** -0.5).clip(0, 1)
+    return out, support
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> DataFrame:
@@ -106,9 +120,13 @@ def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: i
     The network learns from ``labelled`` (doc_id, text, lang): from at most about
     ``docs_per_language`` rows of each language, and from a window of
     ``sample_chars`` characters at a hashed place of each. Returns one row per
-    row of ``docs``: doc_id, lang_pred, score (its probability). A text that is
-    null or has no letter gets ``und`` and score 0, as do all texts when there is
-    nothing to learn from. Ties go to the language first in code-point order.
+    row of ``docs``: doc_id, lang_pred, score (its probability) and support. The
+    score nears 1 with every word that speaks for a language, even in a text of
+    random letters. Support is the share of the text that does, from 0 for a share
+    that chance gives to 1 for the whole text, plus a margin of one over the root
+    of its number of words. A text that is null or has no letter
+    gets ``und``, score and support 0, as do all texts when there is nothing to
+    learn from. Ties go to the language first in code-point order.
     """
     spark = docs.sparkSession
     room = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
@@ -116,7 +134,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: i
     sample = balanced_sample(labelled.where("text is not null"), "lang", "doc_id", docs_per_language)
     rows = sorted(sample.select("doc_id", "lang", F.substring("text", start, F.lit(sample_chars))).collect())
     if not rows:
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("support"))
     network, names = train_language_network([r[2] for r in rows], [r[1] for r in rows])
     shipped = spark.sparkContext.broadcast((network, names))
     token = hash((network.w["out"].tobytes(), tuple(names)))
@@ -124,20 +142,20 @@ def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: i
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, names = shipped.value
         for frame in frames:
-            scores = _document_scores(network, token, frame["text"].fillna("").tolist())
+            scores, support = _document_scores(network, token, frame["text"].fillna("").tolist())
             known = scores.any(axis=1)
             best = np.where(known, scores.argmax(axis=1), len(names))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": pd.Series([[*names, UNKNOWN][i] for i in best], dtype=object),
-                                "score": scores.max(axis=1)})
+                                "score": scores.max(axis=1), "support": support[np.arange(len(frame)), scores.argmax(axis=1)]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        predict, "doc_id long, lang_pred string, score double")
+        predict, "doc_id long, lang_pred string, score double, support double")
 
 
-def accepted_documents(docs: DataFrame, least_score: float = ACCEPTED_SCORE) -> DataFrame:
-    """``docs`` (doc_id, text, lang) whose language is known with at least ``least_score``.
+def accepted_documents(docs: DataFrame, least_support: float = ACCEPTED_SUPPORT) -> DataFrame:
+    """``docs`` (doc_id, text, lang) that are in a language, by a support of at least ``least_support``.
 
-    All columns are kept. The network learns from the labelled rows of ``docs``;
+    Texts of random letters go, unless they are too short to tell. All columns are kept. The network learns from the labelled rows of ``docs``;
     without any, all documents with a letter stay. Rows that share a doc_id stay
     where one of them is accepted.
     """
@@ -145,6 +163,6 @@ def accepted_documents(docs: DataFrame, least_score: float = ACCEPTED_SCORE) ->
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     (of,) = free_names(docs, "of")
-    rejected = found.groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") == UNKNOWN, F.lit(-1.0)).otherwise(F.col("score"))).alias("best")).where(
-        F.col("best") < least_score).select(F.col("doc_id").alias(of))
+    rejected = found.groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") == UNKNOWN, F.lit(-1.0)).otherwise(F.col("support"))).alias("best")).where(
+        F.col("best") < least_support).select(F.col("doc_id").alias(of))
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(of)), "left_anti")

@@ -186,6 +186,16 @@ def test_language_of_held_out_texts(spark):
     assert accepted_documents(docs).count() == 200
 
 
+def test_random_letters_are_rejected(spark):
+    draw = random.Random(6)
+    sounds = {"xa": ["ka", "to", "ri", "mu"], "yb": ["schl", "ent", "ung", "ver"], "zc": ["eau", "que", "ille", "oi"], "wd": ["th", "ing", "ow", "sh"]}
+    rows = [(i, " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(80)), lang) for i in range(200) for lang in [draw.choice(list(sounds))]]
+    noise = [(1000 + i, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randrange(2, 11))) for _ in range(400)), None) for i in range(20)]
+    short = [(2000, "kato", None), (2001, "schlent 12 %", None)]
+    kept = {r.doc_id for r in accepted_documents(spark.createDataFrame(rows + noise + short, "doc_id long, text string, lang string")).collect()}
+    assert kept == {*range(200), 2000, 2001}
+
+
 def test_toxic_segments(spark):
     assert maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
     draw = random.Random(4)
