@@ -26,7 +26,7 @@ SAMPLE_CHARS = 1500
 MOST_BYTES = 32
 CACHE_WORDS = 200_000
 # Positions of random letters agree on no language; those of a text in one language mostly do.
-ACCEPTED_SUPPORT = 0.25
+ACCEPTED_SUPPORT = 0.2
 # Letters with their accents and vowel signs; number signs such as ½ are none.
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CACHES: dict[int, tuple[dict[str, int], list[np.ndarray]]] = {}
