@@ -26,7 +26,7 @@ SAMPLE_CHARS = 1500
 MOST_BYTES = 32
 CACHE_WORDS = 200_000
 # Positions of random letters agree on no language; those of a text in one language mostly do.
-ACCEPTED_SUPPORT = 0.2
+ACCEPTED_SUPPORT = 0.25
 # Letters with their accents and vowel signs; number signs such as ½ are none.
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CACHES: dict[int, tuple[dict[str, int], list[np.ndarray]]] = {}
@@ -122,9 +122,9 @@ def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: i
     ``sample_chars`` characters at a hashed place of each. Returns one row per
     row of ``docs``: doc_id, lang_pred, score (its probability) and support. The
     score nears 1 with every word that speaks for a language, even in a text of
-    random letters. Support is the share of the text that does, from 0 for a share
-    that chance gives to 1 for the whole text, plus a margin of one over the root
-    of its number of words. A text that is null or has no letter
+    random letters. Support is the largest share of the text that speaks for one
+    language, from 0 for a share that chance gives to 1 for the whole text, plus a
+    margin of one over the root of its number of words. A text that is null or has no letter
     gets ``und``, score and support 0, as do all texts when there is nothing to
     learn from. Ties go to the language first in code-point order.
     """
@@ -146,7 +146,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, docs_per_language: i
             known = scores.any(axis=1)
             best = np.where(known, scores.argmax(axis=1), len(names))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": pd.Series([[*names, UNKNOWN][i] for i in best], dtype=object),
-                                "score": scores.max(axis=1), "support": support[np.arange(len(frame)), scores.argmax(axis=1)]})
+                                "score": scores.max(axis=1), "support": support.max(axis=1)})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         predict, "doc_id long, lang_pred string, score double, support double")
