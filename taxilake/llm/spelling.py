@@ -126,7 +126,8 @@ def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
     filed = words.select("word", "n").mapInPandas(file, "word string, n long, key array<string>").withColumn("key", F.explode("key"))
     others = filed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
     near = (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    return filed.join(others, "key").where(near).select("word", "n", "other", "other_n").distinct()
+    # A small file of words has many keys, which would fill the driver if they were broadcast.
+    return filed.join(others.hint("merge"), "key").where(near).select("word", "n", "other", "other_n").distinct()
 
 
 def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, least_ratio: int = 2) -> DataFrame:
@@ -148,7 +149,7 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
     is_form = -F.col("best.rank") >= least_ratio * F.col("n")
     found = stored(judged.select("word", "n", "n_near", F.when(is_form, F.col("best.other")).alias("form"), F.when(is_form, -F.col("best.rank")).alias("form_n")), "forms")
     roots = _followed(found.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _followed(steps: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def _followed(steps: DataFrame) -> DataFrame:
     """
     while True:
         after = steps.select(F.col("word").alias("root"), F.col("root").alias("after"))
-        joined = stored(steps.join(after, "root", "left").select("word", F.coalesce("after", "root").alias("root"), F.col("after").isNotNull().alias("moved")), "followed")
+        joined = stored(steps.join(after.hint("merge"), "root", "left").select("word", F.coalesce("after", "root").alias("root"), F.col("after").isNotNull().alias("moved")), "followed")
         steps = joined.select("word", "root")
         if joined.where("moved").isEmpty():
             return steps

@@ -138,3 +138,10 @@ def test_spelling_variants_equal_brute_force(spark):
     assert found == {(w, form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items()}
     assert any(form.get(f) for f in form.values() if f)
     assert spelling_variants(docs.limit(0)).isEmpty()
+
+
+def test_filed_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3), ("other", 4)], "word string, n long")
+    pairs = near_words(words)
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("leter", 3, "letter", 9)]
