@@ -5,11 +5,12 @@ inequality, on two levels.
 
 Across the corpus the pivots are single n-grams, rare ones first: unrelated texts
 are all at distance one from each other, so whole texts would tell nothing apart.
-The region of a pivot holds the texts that contain it and no earlier pivot. Two
-texts within the radius differ in few n-grams, so a text is also sent to the
-regions of its next pivots, one more than it may lack; every link then lies
-inside some region. A region compares sizes and short parity sketches, which
-never overstate a distance, and passes on what may be linked.
+N-grams are dealt by their hash into parts, more of them for larger texts. Over all
+parts together two linked texts are within the radius, so they are within it in at
+least one part. There they differ in few n-grams, and a text is filed under one pivot
+more than it may lack; every link then lies inside some region. A region compares the
+parts' sizes and parity sketches, which never overstate a distance, and passes on what
+may be linked. As parts are small, one number is sketch enough for texts of any length.
 
 Such groups, texts close to each other, are then joined exactly on whole sets:
 texts of the group serve as pivots, each text goes to the region of its nearest
@@ -37,7 +38,12 @@ from taxilake.llm.shingles import mixed, shingle_set
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
 SAMPLE_DOCS = 2000
-SKETCH_WORDS = 4
+# Least n-grams in a part of a text, on average; at most twice as many.
+PART_SHINGLES = 32
+# Texts whose pivots are sent on at once.
+TEXTS_AT_ONCE = 1000
+# Different texts that a task remembers, to file copies once.
+HELD_TEXTS = 1 << 18
 # Texts and n-grams of a group that are compared as one block.
 GROUP_TEXTS = 4000
 GROUP_SHINGLES = 1 << 22
@@ -57,12 +63,41 @@ def _linked(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> n
     return 100 * shared >= percent * (size + sizes - shared)
 
 
-def _sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """Parity of the number of n-grams in each of ``64 * words`` classes, as ``words`` numbers."""
     odd = np.bincount((mixed(shingles ^ np.uint64(77)) & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _name(shingles: np.ndarray) -> int:
+    """One number for a set of n-grams."""
+    return int(mixed(shingles ^ np.uint64(99)).sum(dtype=np.uint64).view(np.int64))
+
+
+def text_pivots(shingles: np.ndarray, seen: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where to file a text: regions, and the size and sketch of its part in each.
+
+    ``seen`` tells how frequent each n-gram is. Linked texts have to be cut alike, so a
+    text is also cut as the largest text is that it may be linked to.
+    """
+    size, mix = len(shingles), mixed(shingles ^ np.uint64(77))
+    least, most = (max(n // PART_SHINGLES, 1).bit_length() - 1 for n in (size, size * 100 // percent))
+    found = []
+    for level in range(least, most + 1):
+        parts = 1 << level
+        part = (mix >> np.uint64(6)).astype(np.int64) & (parts - 1)
+        sizes = np.bincount(part, minlength=parts)
+        odd = np.bincount(part * 64 + (mix & np.uint64(63)).astype(np.int64), minlength=64 * parts) & 1
+        sketches = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        order = np.lexsort((mix, seen, part))
+        part = part[order]
+        place = np.arange(size) - (np.cumsum(sizes) - sizes)[part]
+        chosen = place <= (sizes - _least_overlap(sizes, percent))[part]
+        part = part[chosen]
+        found.append((mixed(shingles[order[chosen]] + np.uint64(level)).view(np.int64), sizes[part], sketches[part]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def _common_shingles(docs: DataFrame, width: int, sample_docs: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that several of about ``sample_docs`` texts share, with their counts.
 
@@ -187,32 +222,40 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     """
     common, counts = _common_shingles(docs, width, sample_docs)
     shipped = docs.sparkSession.sparkContext.broadcast((common, counts))
-    fields = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("one", pa.int64()), ("two", pa.int64()),
-                        ("pivots", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (shingle_set(text.as_py(), width) for text in batch.column("text"))
+            sizes, names = zip(*[(len(own), _name(own)) for own in sets]) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                                             names=["doc_id", "n_shingles", "text"])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = shipped.value
+        held = set()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = shingle_set(text.as_py(), width)
-                size = len(own)
-                order = mixed(own)
-                at = np.searchsorted(common, own.view(np.int64)).clip(max=max(len(common) - 1, 0))
-                seen = np.where(common[at] == own.view(np.int64), counts[at], 0) if len(common) else np.zeros(size, np.int64)
-                pivots = own[np.lexsort((order, seen))[: size - int(_least_overlap(np.int64(size), percent)) + 1]] if size else own
-                rows.append((doc_id, size, int(own.sum(dtype=np.uint64).view(np.int64)), int(order.sum(dtype=np.uint64).view(np.int64)),
-                             pivots.view(np.int64), _sketch(own)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
-
-    described = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, one long, two long, pivots array<long>, sketch array<long>"), "shingle-sets")
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = [np.empty((0, 4), np.int64)]
+                for text in batch.column("text").slice(start, TEXTS_AT_ONCE):
+                    own = shingle_set(text.as_py(), width)
+                    name = _name(own)
+                    if not len(own) or name in held:
+                        continue
+                    if len(held) >= HELD_TEXTS:
+                        held.clear()
+                    held.add(name)
+                    at = np.searchsorted(common, own.view(np.int64)).clip(max=max(len(common) - 1, 0))
+                    seen = np.where(common[at] == own.view(np.int64), counts[at], 0) if len(common) else np.zeros(len(own), np.int64)
+                    pivots, sizes, sketches = text_pivots(own, seen, percent)
+                    rows.append(np.stack([pivots, np.full(len(pivots), name), sizes, sketches], axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows).T], names=["pivot", "text", "n", "sketch"])
+
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = stored(whole.mapInArrow(describe, "doc_id long, n_shingles long, text long"), "shingle-sets")
     # Equal sets are one text, named by its smallest doc_id.
-    same = ["n_shingles", "one", "two"]
-    texts = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("text_id"), F.min_by(F.struct("pivots", "sketch"), "doc_id").alias("own")), "texts")
-    regions = texts.select(F.explode("own.pivots").alias("pivot"), "text_id", F.col("n_shingles").alias("n"),
-                           *[F.col("own.sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
+    texts = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy("text", "n_shingles").agg(
+        F.min("doc_id").alias("text_id")), "texts")
+    regions = whole.select("text").mapInArrow(file, "pivot long, text long, n long, sketch long")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -227,6 +270,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
             yield pairs(held)
 
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
+        # Copies filed by several tasks follow each other.
+        rows = rows[np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))] if len(rows) else rows
         edges = np.flatnonzero(np.diff(rows[:, 0])) + 1
         starts, ends = np.concatenate([[0], edges]).astype(int), np.concatenate([edges, [len(rows)]]).astype(int)
         found = [np.empty((0, 2), np.int64)]
@@ -241,28 +286,27 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         links = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
-    candidates = regions.repartition("pivot").sortWithinPartitions("pivot", "n", "text_id").mapInArrow(compare, "a long, b long")
-    groups = stored(connected_components(candidates), "near-groups")
+    candidates = regions.repartition("pivot").sortWithinPartitions("pivot", "n", "text").mapInArrow(compare, "a long, b long")
+    groups = connected_components(candidates).withColumnRenamed("node", "text")
     # Linked texts are close in size, so a group is cut into bands of size; a text
     # also goes to the next band where it may have links there.
     step = SIZE_BAND_STEPS * math.log(100 / percent)
     band = F.floor(F.log("n_shingles") / step)
-    sized = groups.join(texts.select(F.col("text_id").alias("node"), "n_shingles"), "node").withColumn(
+    sized = groups.join(texts, "text").withColumn(
         "band", F.explode(F.array_distinct(F.array(band, F.floor((F.log("n_shingles") + math.log(100 / percent) + 1e-9) / step)))))
     sized = stored(sized, "near-bands")
     sizes = stored(sized.groupBy("component", "band").agg(
         F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("blocks")).where("blocks > 1"), "near-blocks")
     # A very large band is cut into blocks, and each pair of blocks is a task.
     sized = sized.join(sizes, ["component", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    own_block = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
     members = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), "component", "band", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
+        F.col("text_id").alias("doc_id"), "component", "band", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
     members = stored(members, "near-members")
     # Slots of the ids asked for, at most ID_SLOTS rows, keep other texts out of the shuffle.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
     slots = F.broadcast(members.select(slot.alias("slot")).distinct())
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot).join(
-        slots, "slot", "left_semi").drop("slot").join(members, "doc_id")
+    grouped = whole.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot").join(members, "doc_id")
 
     task = ["component", "band", "left", "right"]
 
@@ -289,11 +333,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         if ids:
             yield links()
 
-    links = whole.repartition(*task).sortWithinPartitions(*task, "doc_id").mapInArrow(verify, "a long, b long")
+    links = grouped.repartition(*task).sortWithinPartitions(*task, "doc_id").mapInArrow(verify, "a long, b long")
     found = stored(connected_components(links), "near-components").withColumnRenamed("node", "text_id")
-    named = stored(texts.select(*same, "text_id").join(found, "text_id", "left").select(
-        *same, F.coalesce("component", "text_id").alias("component_id")), "text-components")
-    return described.select("doc_id", *same).join(named, same, "left").select(
+    named = texts.join(found, "text_id", "left").select("text", F.coalesce("component", "text_id").alias("component_id"))
+    return described.join(named, "text", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 

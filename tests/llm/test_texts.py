@@ -19,7 +19,7 @@ from taxilake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from taxilake.llm.language_id import accepted_documents, identify_language
 from taxilake.llm.line_dedup import _meet, deduplicate_lines, edits_between, without_lines
 from taxilake.llm.mixing import mix_sources, mixed_documents, source_targets
-from taxilake.llm.ngram_join import exact_links, near_duplicates
+from taxilake.llm.ngram_join import _close, exact_links, near_duplicates, text_pivots
 from taxilake.llm.pieces import cut_words, encode_pieces
 from taxilake.llm.shingles import shingle_set
 from taxilake.llm.token_counts import token_counts
@@ -76,6 +76,22 @@ def test_exact_links_of_a_large_group():
     assert label.tolist() == plain
 
 
+def test_long_texts_meet_only_if_they_may_be_linked():
+    draw = np.random.default_rng(4)
+    one, two = (np.unique(draw.integers(0, 1 << 62, 3000).astype(np.uint64)) for _ in range(2))
+    related = np.unique(np.concatenate([one[:2900], two[:50]]))
+    unrelated = np.unique(np.concatenate([one[:300], two[300:]]))
+
+    def met(left, right):
+        """Regions that hold both sets, and how many of them can't tell the sets apart."""
+        (a, n, s), (b, m, t) = (text_pivots(x, np.zeros(len(x), np.int64), 90) for x in (left, right))
+        _, i, j = np.intersect1d(a, b, return_indices=True)
+        return len(i), _close(s[i, None], t[j, None], n[i], m[j], 90).sum()
+
+    assert met(one, related)[1] > 0
+    assert met(one, unrelated)[0] > 0 and met(one, unrelated)[1] == 0
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(0, 30), None, draw.choice("abc") if i % 9 else None, "") for i in range(900)]
