@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     between what remains, so a component shrinks to one node in a number of
     passes that grows with the logarithm of its size. Aggregates combine before
     the shuffle and both sides of each join are stored, so a node with very many
-    links is split by adaptive execution.
+    links is split by adaptive execution. No side of a join is broadcast: node tables
+    compress well, so a small file may fill the driver.
     """
     links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     steps = []
@@ -24,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         above = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("above")), "links-above")
         steps.append(above)
         one, other = (above.select(F.col("node").alias(x), F.col("above").alias(f"{x}_above")) for x in "ab")
-        links = stored(links.join(one, "a").join(other, "b").where("a_above <> b_above").select(
+        links = stored(links.join(one.hint("merge"), "a").join(other.hint("merge"), "b").where("a_above <> b_above").select(
             F.least("a_above", "b_above").alias("a"), F.greatest("a_above", "b_above").alias("b")).distinct(), "links")
     found = steps.pop().select("node", F.col("above").alias("component"))
     for above in reversed(steps):
         later = found.select(F.col("node").alias("above"), "component")
-        found = above.join(later, "above", "left").select("node", F.coalesce("component", "above").alias("component"))
+        found = above.join(later.hint("merge"), "above", "left").select("node", F.coalesce("component", "above").alias("component"))
     return found

@@ -50,7 +50,7 @@ GROUP_SHINGLES = 1 << 22
 # N-grams looked up at once when a text meets others.
 SHINGLES_AT_ONCE = 1 << 20
 SIZE_BAND_STEPS = 4
-ID_SLOTS = 1 << 20
+ID_SLOTS = 1 << 23
 SMALL_REGION = 48
 
 
@@ -292,21 +292,24 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     # also goes to the next band where it may have links there.
     step = SIZE_BAND_STEPS * math.log(100 / percent)
     band = F.floor(F.log("n_shingles") / step)
-    sized = groups.join(texts, "text").withColumn(
+    sized = groups.join(texts.hint("merge"), "text").withColumn(
         "band", F.explode(F.array_distinct(F.array(band, F.floor((F.log("n_shingles") + math.log(100 / percent) + 1e-9) / step)))))
     sized = stored(sized, "near-bands")
     sizes = stored(sized.groupBy("component", "band").agg(
         F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("blocks")).where("blocks > 1"), "near-blocks")
     # A very large band is cut into blocks, and each pair of blocks is a task.
-    sized = sized.join(sizes, ["component", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    sized = sized.join(sizes.hint("merge"), ["component", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own_block = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
     members = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         F.col("text_id").alias("doc_id"), "component", "band", F.least(own_block, "other").alias("left"), F.greatest(own_block, "other").alias("right"))
     members = stored(members, "near-members")
-    # Slots of the ids asked for, at most ID_SLOTS rows, keep other texts out of the shuffle.
+    # A bit for each slot of the ids asked for, ID_SLOTS in all, keeps other texts out of the shuffle.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
-    slots = F.broadcast(members.select(slot.alias("slot")).distinct())
-    grouped = whole.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot").join(members, "doc_id")
+    bits = members.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    asked = whole.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    grouped = asked.select("doc_id", "text").join(members.hint("merge"), "doc_id")
 
     task = ["component", "band", "left", "right"]
 
@@ -335,8 +338,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     links = grouped.repartition(*task).sortWithinPartitions(*task, "doc_id").mapInArrow(verify, "a long, b long")
     found = stored(connected_components(links), "near-components").withColumnRenamed("node", "text_id")
-    named = texts.join(found, "text_id", "left").select("text", F.coalesce("component", "text_id").alias("component_id"))
-    return described.join(named, "text", "left").select(
+    named = texts.join(found.hint("merge"), "text_id", "left").select("text", F.coalesce("component", "text_id").alias("component_id"))
+    return described.join(named.hint("merge"), "text", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilake.llm.byte_gru import ByteGru
+from taxilake.llm.components import connected_components
 from taxilake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from taxilake.llm.language_id import accepted_documents, identify_language
 from taxilake.llm.line_dedup import _meet, deduplicate_lines, edits_between, without_lines
@@ -92,6 +93,12 @@ def test_long_texts_meet_only_if_they_may_be_linked():
     assert met(one, unrelated)[0] > 0 and met(one, unrelated)[1] == 0
 
 
+def test_components_are_not_broadcast(spark):
+    found = connected_components(spark.createDataFrame([(1, 2), (2, 3), (5, 6), (3, 9), (9, 8)], "a long, b long"))
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert {(r.node, r.component) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (9, 1), (8, 1), (5, 5), (6, 5)}
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(0, 30), None, draw.choice("abc") if i % 9 else None, "") for i in range(900)]
