@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from taxilake.operators.trips import filter_located, filter_period, with_borough
 
 # What a high-volume passenger pays on top of the base fare.
 FARE_PARTS = ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee", "tips")
+DAY_MICROS = 86_400_000_000
 
 
 def high_volume_revenue(raw: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -75,8 +80,51 @@ def net_of_refunds(matched: DataFrame) -> DataFrame:
 
 
 ROUTE_KEY = ("VendorID", "PULocationID", "DOLocationID")
-# Lengths of a time's text down to its fraction, minute, hour, day and month.
-SPANS = (26, 16, 13, 10, 7, 0)
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def _with_latest_charges(rows: DataFrame, span: Column) -> DataFrame:
+    """Give the refunds of each route and span the latest charge before them that is high enough.
+
+    ``copies`` is 0 for a charge. Of the charges, only those remain that no later one
+    of their span equals or exceeds: no later refund can want another.
+    """
+    names, group = rows.columns, [*ROUTE_KEY, "span"]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            # The charges that remain of an unfinished group come before its next rows.
+            batch = pa.concat_batches([last, batch]) if last else batch
+            changes = [pc.not_equal(batch[c][1:], batch[c][:-1]).fill_null(True) for c in group]
+            starts = [True, *reduce(pc.or_, changes).to_pylist()]
+            done, found, charges, negated = [], [], [], []
+            for i, (start, cents, copies) in enumerate(zip(starts, batch["cents"].to_numpy().tolist(), batch["copies"].to_numpy().tolist())):
+                if start:
+                    done += charges
+                    found += [None] * len(charges)
+                    charges, negated = [], []
+                if copies:
+                    fitting = bisect_right(negated, -cents)
+                    done.append(i)
+                    found.append(charges[fitting - 1] if fitting else None)
+                else:
+                    while negated and negated[-1] >= -cents:
+                        negated.pop()
+                        charges.pop()
+                    negated.append(-cents)
+                    charges.append(i)
+            last = batch.take(pa.array(charges, pa.int64()))
+            kept, found = batch.take(pa.array(done, pa.int64())), pa.array(found, pa.int64())
+            # A charge found in a shorter span is the later one.
+            new = {f"charge_{c}": pc.if_else(kept["charge_at"].is_valid(), kept[f"charge_{c}"], batch[c].take(found)) for c in ("at", "cents")}
+            yield pa.RecordBatch.from_arrays([new.get(c, kept[c]) for c in names], names=names)
+        if last:
+            yield pa.RecordBatch.from_arrays([last[c] for c in names], names=names)
+
+    # Equally late charges from high to low, after the refunds that they are too late for.
+    placed = rows.withColumn("span", span).repartition(*group).sortWithinPartitions(*group, "at", F.desc("copies"), F.desc("cents"))
+    return placed.mapInArrow(scan, rows.schema)
 
 
 def trace_refunds(matched: DataFrame) -> DataFrame:
@@ -87,39 +135,17 @@ def trace_refunds(matched: DataFrame) -> DataFrame:
     cancels out with no other refund. Of equally late ones, the lowest is taken. One
     row per refund; ``charge_pickup`` and ``charge_amount`` are null where none fits.
 
-    The highest charge of each route is known for every minute, hour, day and month. A
-    refund looks at the earlier charges of its own minute, the earlier minutes of its
-    own hour and so on, takes the latest span that holds a charge high enough, and
-    descends in it. So it meets at most the parts of one span at each step, and the
-    charges of a busy route are spread over its minutes.
+    Each day of a route is read once in the order of time. Refunds that find no charge
+    there look at what the route's earlier days leave: of each day, only the charges
+    that none later on that day equals or exceeds. So the work grows with the number of
+    trips, and a busy route is spread over its days.
     """
-    at = F.col("pickup_datetime").cast("string").alias("at")
-    refunds = matched.where("refunds > pairs").groupBy(*ROUTE_KEY, at, "cents").agg(F.sum(F.col("refunds") - F.col("pairs")).alias("copies")).checkpoint()
-    charges = matched.where("charges > pairs AND pickup_datetime IS NOT NULL").join(refunds.select(*ROUTE_KEY).distinct(), list(ROUTE_KEY), "left_semi")
-    lowest = charges.select(*ROUTE_KEY, at, "cents").distinct().checkpoint()
-
-    def span(level: int) -> tuple[Column, Column]:
-        return F.substring("at", 1, SPANS[level]), F.substring("at", 1, SPANS[level + 1])
-
-    levels = range(len(SPANS) - 1)
-    spans = reduce(DataFrame.unionByName, [
-        lowest.groupBy(*ROUTE_KEY, F.lit(level).alias("level"), span(level)[1].alias("within"), span(level)[0].alias("part"),
-                       *([F.col("cents").alias("own")] if not level else [])).agg(F.max("cents").alias("highest")).drop("own")
-        for level in levels])
-    looks = F.inline(F.array(*[F.struct(F.lit(i).alias("level"), span(i)[1].alias("within"), span(i)[0].alias("before")) for i in levels]))
-    refund = [*ROUTE_KEY, "at", "cents"]
-    fits = F.col("highest") >= F.col("cents")
-    found = refunds.select(*refund, looks).join(spans, [*ROUTE_KEY, "level", "within"]).where(fits & (F.col("part") < F.col("before"))).groupBy(
-        *refund).agg(F.max(F.struct((-F.col("level")).alias("level"), "part", (-F.col("highest")).alias("low"))).alias("best"))
-    inner = spans.select(*ROUTE_KEY, (-F.col("level") - 1).alias("level"), F.col("within").alias("part"), F.col("part").alias("inner"), "highest")
-    for _ in levels[1:]:
-        outer = found.select(*refund, "best.*")
-        held = (*ROUTE_KEY, "level", "part")
-        joined = outer.join(inner.where("level < 0"), list(held), "left").where(F.col("highest").isNull() | fits)
-        deeper = F.struct((F.col("level") + 1).alias("level"), F.col("inner").alias("part"), (-F.col("highest")).alias("low"))
-        found = joined.groupBy(*refund).agg(F.max(F.when(F.col("highest").isNotNull(), deeper).otherwise(F.struct("level", "part", "low"))).alias("best"))
-    traced = refunds.alias("r").join(found.alias("f"), refund, "left")
-    return traced.select(
-        *ROUTE_KEY, F.col("at").cast("timestamp_ntz").alias("refund_pickup"), (F.col("cents") / 100).alias("refund_amount"),
-        F.col("best.part").cast("timestamp_ntz").alias("charge_pickup"), (-F.col("best.low") / 100).alias("charge_amount"),
+    rows = matched.where("charges <> refunds").select(
+        *ROUTE_KEY, F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, pickup_datetime)").alias("at"), "cents",
+        (F.col("refunds") - F.col("pairs")).alias("copies"), F.lit(None).cast("long").alias("charge_at"), F.lit(None).cast("long").alias("charge_cents"),
+    ).where(" AND ".join(f"{c} IS NOT NULL" for c in (*ROUTE_KEY, "at")) + " OR copies > 0")
+    traced = _with_latest_charges(_with_latest_charges(rows, F.expr(f"at div {DAY_MICROS}")), F.lit(0))
+    return traced.where("copies > 0").select(
+        *ROUTE_KEY, F.expr(f"timestampadd(MICROSECOND, at, {_EPOCH})").alias("refund_pickup"), (F.col("cents") / 100).alias("refund_amount"),
+        F.expr(f"timestampadd(MICROSECOND, charge_at, {_EPOCH})").alias("charge_pickup"), (F.col("charge_cents") / 100).alias("charge_amount"),
         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")

@@ -79,6 +79,16 @@ def test_refunds_find_the_latest_fitting_charge(spark):
     assert any(w[5] for w in wanted)
 
 
+def test_refunds_meet_no_other_rows_in_joins(spark):
+    columns = "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, total_amount double"
+    # A charge every 17 seconds of two days, and at each tenth a refund that only the very first is high enough for.
+    times = [START + timedelta(seconds=17 * i) for i in range(10_000)]
+    rows = [(1, t, t, 7, 8, 9.0 if i else 50.0) for i, t in enumerate(times)] + [(1, t, t, 7, 8, -20.0) for t in times[10::10]]
+    found = trace_refunds(match_refunds(spark.createDataFrame(rows, columns)))
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert {(r.charge_pickup, r.charge_amount) for r in found.collect()} == {(START, 50.0)} and found.count() == 999
+
+
 def test_silences_survive_restart_and_late_notices(spark, tmp_path):
     folder, out = str(tmp_path / "notices"), tmp_path / "out"
 
