@@ -416,7 +416,8 @@ def zones_where_cabs_gather(spark: SparkSession, tables: str) -> DataFrame:
 def poolable_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Trips that could be saved if two parties on one route shared a cab."""
     _start(spark)
-    return trips_to_pool(_located(spark, tables), _lookup(spark, tables))
+    # Counting the rows as filed reads no column.
+    return trips_to_pool(_located(spark, tables), _lookup(spark, tables), _conformed(spark, tables).count())
 
 
 def fare_estimates(spark: SparkSession, tables: str) -> DataFrame:

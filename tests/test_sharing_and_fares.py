@@ -8,6 +8,7 @@ from statistics import median
 
 import pytest
 
+from taxilake.operators import pooling
 from taxilake.operators.fares import expected_fares
 from taxilake.operators.pooling import poolable_trips
 from taxilake.operators.release import releasable_counts
@@ -58,6 +59,14 @@ def test_a_busy_route_is_split_by_hour(spark, lookup):
     assert (row.trips, row.saved_trips) == (1001, 500)
 
 
+def test_more_trips_take_more_tasks(spark, lookup, monkeypatch):
+    monkeypatch.setattr(pooling, "TASK_TRIPS", 10)
+    rows = [trip(START + timedelta(minutes=5 * i)) for i in range(1001)]
+    found = poolable_trips(spark.createDataFrame(rows, CONFORMED_SCHEMA), lookup)
+    assert found._jdf.queryExecution().toString().count(", 101), REPARTITION_BY_NUM") >= 2
+    assert [(r.trips, r.saved_trips) for r in found.collect()] == [(1001, 500)]
+
+
 def test_published_counts_hide_small_groups(spark, lookup):
     def group(n, pickup, dropoff, month="01"):
         return [trip(START + timedelta(minutes=i), pickup, dropoff, month=month) for i in range(n)]
