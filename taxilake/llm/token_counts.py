@@ -9,6 +9,7 @@ ever shuffled, and a count never depends on what either tier holds.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,6 +43,16 @@ def _pieces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def _lengths(tokenizer, pieces: list[str]) -> list[int]:
+    """Tokens of each piece, counted by the calling thread alone.
+
+    The tasks of a worker machine fill its cores already. More threads for each short
+    list of pieces would mostly wait for each other, and take processor time for it.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return [len(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
 def _frequent_pieces(docs: DataFrame, sample_docs: int, pieces: int) -> list[str]:
     """The most frequent pieces of about ``sample_docs`` texts, counted in the tasks first."""
 
@@ -99,7 +110,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT,
                 if len(cache) > CACHE_PIECES:
                     cache.clear()
                     new = list(set(missed))
-                cache.update(zip(new, (len(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                cache.update(zip(new, _lengths(tokenizer, new)))
             return sum(filter(None, found)) + sum(map(cache.__getitem__, missed))
 
         for frame in frames:

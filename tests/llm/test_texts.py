@@ -23,7 +23,7 @@ from taxilake.llm.mixing import mix_sources, mixed_documents, source_targets
 from taxilake.llm.ngram_join import _close, exact_links, near_duplicates, text_pivots
 from taxilake.llm.pieces import cut_words, encode_pieces
 from taxilake.llm.shingles import shingle_set
-from taxilake.llm.token_counts import token_counts
+from taxilake.llm.token_counts import _lengths, token_counts
 from taxilake.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, text_sha256 string"
@@ -126,6 +126,16 @@ def test_token_counts_equal_the_library(spark):
             assert (r.n_bytes, r.n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
 
 
+def test_tasks_count_tokens_in_one_thread(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    wall, cpu = time.perf_counter(), time.process_time()
+    assert all(n > 0 for i in range(500) for n in _lengths(tokenizer, [f"word{i}x{j}" for j in range(60)]))
+    assert time.process_time() - cpu < 1.3 * (time.perf_counter() - wall)
+
+
 def test_piece_ids_equal_the_library(spark):
     import sentencepiece
 
