@@ -21,7 +21,7 @@ from taxilake.llm.language_id import accepted_documents, identify_language
 from taxilake.llm.line_dedup import _meet, deduplicate_lines, edits_between, without_lines
 from taxilake.llm.mixing import mix_sources, mixed_documents, source_targets
 from taxilake.llm.ngram_join import _close, exact_links, near_duplicates, text_pivots
-from taxilake.llm.pieces import cut_words, encode_pieces
+from taxilake.llm.pieces import Lattices, PieceTable, cut_words, encode_pieces
 from taxilake.llm.shingles import shingle_set
 from taxilake.llm.token_counts import _lengths, token_counts
 from taxilake.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
@@ -147,6 +147,35 @@ def test_piece_ids_equal_the_library(spark):
         assert r.restored == ("▁" not in (text or ""))
 
 
+def test_texts_are_encoded_where_they_are_read(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        table = PieceTable(f.read(), True)
+    draw = random.Random(3)
+    parts = [*table.early, " ", "  ", "\n", "▁", "1,", "é", "的", "b" * 70, *draw.sample(sorted(table.ids), 40)]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Whether all words, some or none are known beforehand, the ids are the library's.
+    for sample_docs in (300, 100, 0):
+        found = encode_pieces(docs, path, sample_docs=sample_docs)
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: r.ids for r in found.collect()} == dict(enumerate(table.library.encode(texts)))
+
+
+def test_unigram_lattices_of_a_task_equal_the_joined_ones(spark):
+    scores = {"a": -1.0, "b": -1.5, "ab": -2.25, "ba": -2.0, "aba": -3.125}
+    words = [bin(i)[3:].translate({48: "a", 49: "b"}) + "c" * (i % 3) for i in range(2, 128)]
+    ids = {piece: i for i, piece in enumerate(scores)}
+
+    def ids_of(word, cuts):
+        places = [i for i in range(len(word) + 1) if cuts >> i & 1]
+        return [ids.get(word[a:b], 9) for a, b in zip(places, places[1:])]
+
+    joined = cut_words(spark.createDataFrame([(w,) for w in words], "word string"), spark.createDataFrame(list(scores.items()), "piece string, score double"), False)
+    found = dict(zip(words, Lattices(ids, scores, None).packed_ids(words, ids_of)))
+    assert {w: np.frombuffer(packed, np.int32).tolist() for w, packed in found.items()} == {w: ids_of(w, cuts) for w, cuts in joined.collect()}
+
+
 def test_unigram_cuts_have_the_best_sum(spark):
     scores = {"a": -1.0, "b": -1.5, "ab": -2.2, "ba": -2.0, "aba": -3.1}
     words = [bin(i)[3:].translate({48: "a", 49: "b"}) for i in range(2, 128)]
